@@ -30,12 +30,15 @@ GEO = ["district", "facility_name", "prime_partner"]
 
 
 def site_dimension(src: Sources) -> DataFrame:
-    """Facilities with their district and partner; sites lacking either drop out."""
+    """Facilities with their district and partner; sites lacking either drop out.
+
+    All three inputs are facility-sized scans whose file statistics let Spark choose
+    broadcast joins on its own; callers that ship the result to a patient-sized join mark
+    it with ``bounded_broadcast`` after a row-count check.
+    """
     sites = src.sites.select("site_id", "site_name", "parent_district", "partner_code")
-    districts = bounded_broadcast(
-        src.locations.select(F.col("location_id"), F.col("name").alias("district"))
-    )
-    partners = bounded_broadcast(src.prime_partners.select("partner_code", "prime_partner"))
+    districts = src.locations.select(F.col("location_id"), F.col("name").alias("district"))
+    partners = src.prime_partners.select("partner_code", "prime_partner")
     return (
         sites.join(districts, sites.parent_district == districts.location_id, "inner")
         .join(partners, "partner_code", "inner")
@@ -51,16 +54,16 @@ def site_dimension(src: Sources) -> DataFrame:
 def attach_site(df: DataFrame, dim: DataFrame, person: str = "person_id") -> DataFrame:
     """Add the facility and geo of each row's patient; rows of unlocated patients drop out.
 
-    The key is computed from the patient id, so no patient table is read; the dimension is
-    broadcast after its size check, and the join runs map-side with no shuffle.
+    The key is computed from the patient id, so no patient table is read.  ``dim`` should
+    come from ``bounded_broadcast`` so that the join runs map-side with no shuffle of ``df``.
     """
-    d = bounded_broadcast(dim.select(F.col("site_id").alias("__site"), "site_id", *GEO))
+    d = dim.select(F.col("site_id").alias("__site"), "site_id", *GEO)
     return df.join(d, site_key(F.col(person)) == d["__site"], "inner").drop("__site")
 
 
 def located_patients(src: Sources, dim: DataFrame | None = None) -> DataFrame:
     """Each distinct patient of the encounters with the facility its id encodes."""
-    dim = site_dimension(src) if dim is None else dim
+    dim = bounded_broadcast(site_dimension(src)) if dim is None else dim
     people = src.encounters.select("person_id").distinct()
     return attach_site(people, dim).select("person_id", "site_id", *GEO)
 
@@ -148,21 +151,23 @@ def demographics(src: Sources, as_of: dt.date, other_label: str = "NA") -> DataF
 
 
 def sync_successes(src: Sources, period: Period, codes: Codes = CODES) -> DataFrame:
-    """Registered site ids whose pull succeeded on the day before the run date."""
+    """Registered site ids whose pull succeeded on the day before the run date.
+
+    The day filter reaches the log scan as a timestamp range; the register of sync sites is
+    facility-sized and joined by name ignoring case and trailing blanks.
+    """
     logs = src.sync_logs.filter(
         day_between("created_at", period.yesterday, period.yesterday)
         & status_succeeded("status", codes.sync_marker)
     ).select(sync_name_key("site_name").alias("name_key"))
-    registered = bounded_broadcast(
-        src.sync_sites.select("site_id", sync_name_key("name").alias("name_key"))
-    )
+    registered = src.sync_sites.select("site_id", sync_name_key("name").alias("name_key"))
     return logs.join(registered, "name_key", "inner").select("site_id").distinct()
 
 
 def synced_sites(src: Sources, period: Period, codes: Codes = CODES) -> DataFrame:
     """Facility names whose nightly pull succeeded yesterday, trailing blanks removed."""
     ok = sync_successes(src, period, codes)
-    sites = bounded_broadcast(src.sites.select("site_id", "site_name"))
+    sites = src.sites.select("site_id", "site_name")
     return (
         ok.join(sites, "site_id", "inner")
         .select(facility_key("site_name").alias("site_name"))
@@ -171,8 +176,9 @@ def synced_sites(src: Sources, period: Period, codes: Codes = CODES) -> DataFram
 
 
 def keep_synced(df: DataFrame, synced: DataFrame, column: str = "facility_name") -> DataFrame:
-    """Rows whose facility name is in the synced list (a broadcast semi join)."""
-    names = bounded_broadcast(
-        synced.filter(F.col("site_name").isNotNull()).select(F.col("site_name").alias("__n"))
-    )
+    """Rows whose facility name is in the synced list (a semi join; NULL names ignored).
+
+    ``synced`` should come from ``bounded_broadcast`` so the semi join runs map-side.
+    """
+    names = synced.filter(F.col("site_name").isNotNull()).select(F.col("site_name").alias("__n"))
     return df.join(names, F.col(column) == names["__n"], "left_semi")
