@@ -159,3 +159,86 @@ def appointment_demographics(spark: SparkSession, source_dir: str, as_of: DateLi
 
 def visit_demographics(spark: SparkSession, source_dir: str, as_of: DateLike = DEFAULT_AS_OF) -> DataFrame:
     return summaries.visit_demographics(_run(spark, source_dir, as_of))
+
+
+# -- jobs that write ----------------------------------------------------------------------
+def _target(spark: SparkSession, target: str | None, purpose: str) -> str:
+    from carecadence.session import default_store_root, scratch_path
+
+    if target is not None:
+        return target
+    return default_store_root(spark) if purpose == "reports" else scratch_path(spark, purpose)
+
+
+def daily_refresh(
+    spark: SparkSession,
+    source_dir: str,
+    as_of: DateLike | None = None,
+    days: int = 30,
+    target: str | None = None,
+) -> DataFrame:
+    """Rebuild the fourteen reporting tables for ``as_of`` (default: today) into the store
+    at ``target`` (default: ``reports`` under the shared folder) and return their sizes."""
+    from carecadence.plans.refresh import refresh
+
+    day = dt.date.today() if as_of is None else as_of
+    return refresh(_run(spark, source_dir, day), _target(spark, target, "reports"), days)
+
+
+def resume_refresh(
+    spark: SparkSession,
+    source_dir: str,
+    as_of: DateLike | None = None,
+    days: int = 30,
+    target: str | None = None,
+) -> DataFrame:
+    """Finish an interrupted refresh: tables already published for the same run date,
+    depth and input files are kept, the rest are rebuilt."""
+    from carecadence.plans.refresh import refresh
+
+    day = dt.date.today() if as_of is None else as_of
+    return refresh(_run(spark, source_dir, day), _target(spark, target, "reports"), days, reuse=True)
+
+
+def copy_synced_sites(
+    spark: SparkSession, source_dir: str, as_of: DateLike = DEFAULT_AS_OF, target: str | None = None
+) -> DataFrame:
+    """Publish the synced-site list as table ``synced_sites`` of the store at ``target``,
+    replacing the previous copy, and return the rows now current there."""
+    from carecadence.sources.store import ReportStore
+
+    run = _run(spark, source_dir, as_of)
+    store = ReportStore(spark, _target(spark, target, "reports"))
+    entry = store.publish("synced_sites", clinical.synced_sites(run.src, run.period), run.period.as_of)
+    return store.read_entry(entry)
+
+
+def dashboard_export(
+    spark: SparkSession, source_dir: str, as_of: DateLike = DEFAULT_AS_OF, target: str | None = None
+) -> DataFrame:
+    """The attendance summary in dashboard order, also written as one ordered CSV file.
+
+    The summary is bounded by days of a quarter times facilities, so one writer task is
+    enough for the single file the dashboard loads.
+    """
+    ordered = summaries.dashboard_order(summaries.attendance_summary(_run(spark, source_dir, as_of)))
+    path = _target(spark, target, "dashboard-export")
+    ordered.coalesce(1).write.mode("overwrite").option("header", True).csv(path)
+    return ordered
+
+
+def history_archive_merge(
+    spark: SparkSession,
+    source_dir: str,
+    run_dates: tuple[DateLike, ...] = ("2024-03-10", "2024-03-20", "2024-04-05"),
+    days: int = 30,
+    target: str | None = None,
+) -> DataFrame:
+    """Apply runs ``run_dates`` in order to the overdue archive at ``target`` (default: a
+    new empty archive) and return the archive after the last run."""
+    from carecadence.plans.refresh import archive_merge, read_archive
+
+    root = _target(spark, target, "overdue-archive")
+    for day in run_dates:
+        archive_merge(_run(spark, source_dir, day), root, days)
+    return read_archive(spark, root)

@@ -41,12 +41,18 @@ def day_between(ts: str, first: dt.date | None, last: dt.date | None) -> Column:
 def bounded_broadcast(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """Mark ``df`` for broadcast only after checking it holds at most ``limit`` rows.
 
-    The count is one small job over a dimension-sized input.  Above the limit the frame is
-    returned unchanged and Spark plans a shuffle join (adaptive execution may still switch
-    to a broadcast at run time when the shuffled side turns out small).
+    The frame is cached on the executors and counted in one small job; the count is the
+    size check, and the cache means the frame is computed once however many reports join
+    it (a lost cache block is recomputed from its lineage).  Above the limit the cache is
+    dropped and the frame is returned unmarked, so Spark plans a shuffle join instead
+    (adaptive execution may still broadcast at run time if the shuffled side is small).
     """
-    n = df.limit(limit + 1).count()
-    return F.broadcast(df) if n <= limit else df
+    cached = df.cache()
+    n = cached.count()
+    if n <= limit:
+        return F.broadcast(cached)
+    cached.unpersist()
+    return df
 
 
 def null_safe_join(

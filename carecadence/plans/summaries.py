@@ -189,3 +189,13 @@ def _demographic_counts(df: DataFrame, day: str) -> DataFrame:
     aggs = [F.count_if(F.col("age_bracket") == b).alias(n) for n, b in AGE_BANDS]
     aggs += [F.count_if(F.col("gender") == g).alias(n) for n, g in GENDERS]
     return df.groupBy(day, *GEO).agg(*aggs)
+
+
+def dashboard_order(df: DataFrame) -> DataFrame:
+    """Facility name ascending with NULLs last, then day, district and partner."""
+    return df.orderBy(
+        F.asc_nulls_last("facility_name"),
+        F.asc_nulls_last("appointment_date"),
+        F.asc_nulls_last("district"),
+        F.asc_nulls_last("prime_partner"),
+    )
