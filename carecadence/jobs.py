@@ -242,3 +242,157 @@ def history_archive_merge(
     for day in run_dates:
         archive_merge(_run(spark, source_dir, day), root, days)
     return read_archive(spark, root)
+
+
+# -- further reports ----------------------------------------------------------------------
+def care_exits(spark: SparkSession, source_dir: str, as_of: DateLike = DEFAULT_AS_OF) -> DataFrame:
+    from carecadence.plans import insights
+
+    return insights.care_exits(_run(spark, source_dir, as_of))
+
+
+def identifier_gaps(spark: SparkSession, source_dir: str, as_of: DateLike = DEFAULT_AS_OF) -> DataFrame:
+    from carecadence.plans import insights
+
+    return insights.identifier_gaps(_run(spark, source_dir, as_of))
+
+
+def patient_timeline(spark: SparkSession, source_dir: str) -> DataFrame:
+    from carecadence.plans import insights
+
+    return insights.patient_timeline(_run(spark, source_dir, DEFAULT_AS_OF))
+
+
+def sync_reliability(spark: SparkSession, source_dir: str) -> DataFrame:
+    from carecadence.plans import insights
+
+    return insights.sync_reliability(_run(spark, source_dir, DEFAULT_AS_OF))
+
+
+def unsynced_site_streaks(spark: SparkSession, source_dir: str, as_of: DateLike = DEFAULT_AS_OF) -> DataFrame:
+    from carecadence.plans import insights
+
+    return insights.unsynced_site_streaks(_run(spark, source_dir, as_of))
+
+
+def sync_outage_periods(spark: SparkSession, source_dir: str, as_of: DateLike = DEFAULT_AS_OF) -> DataFrame:
+    from carecadence.plans import insights
+
+    return insights.sync_outage_periods(_run(spark, source_dir, as_of))
+
+
+def late_entry_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    from carecadence.plans import insights
+
+    return insights.late_entry_audit(_run(spark, source_dir, DEFAULT_AS_OF))
+
+
+def booking_outcomes(spark: SparkSession, source_dir: str, as_of: DateLike = DEFAULT_AS_OF) -> DataFrame:
+    from carecadence.plans import insights
+
+    return insights.booking_outcomes(_run(spark, source_dir, as_of))
+
+
+def appointment_interval_mix(spark: SparkSession, source_dir: str) -> DataFrame:
+    from carecadence.plans import insights
+
+    return insights.appointment_interval_mix(_run(spark, source_dir, DEFAULT_AS_OF))
+
+
+def patient_record_linkage(spark: SparkSession, source_dir: str) -> DataFrame:
+    from carecadence.plans import insights
+
+    return insights.patient_record_linkage(_run(spark, source_dir, DEFAULT_AS_OF))
+
+
+def facility_overdue_ranking(
+    spark: SparkSession, source_dir: str, as_of: DateLike = DEFAULT_AS_OF, k: int = 10
+) -> DataFrame:
+    from carecadence.plans import insights
+
+    return insights.facility_overdue_ranking(_run(spark, source_dir, as_of), k)
+
+
+def facility_day_scorecard(spark: SparkSession, source_dir: str, as_of: DateLike = DEFAULT_AS_OF) -> DataFrame:
+    from carecadence.plans import insights
+
+    return insights.facility_day_scorecard(_run(spark, source_dir, as_of))
+
+
+def partner_district_rollup(spark: SparkSession, source_dir: str, as_of: DateLike = DEFAULT_AS_OF) -> DataFrame:
+    from carecadence.plans import insights
+
+    return insights.partner_district_rollup(_run(spark, source_dir, as_of))
+
+
+def missed_rate_by_demographics(
+    spark: SparkSession, source_dir: str, as_of: DateLike = DEFAULT_AS_OF
+) -> DataFrame:
+    from carecadence.plans import insights
+
+    return insights.missed_rate_by_demographics(_run(spark, source_dir, as_of))
+
+
+def retention_trend_backfill(
+    spark: SparkSession,
+    source_dir: str,
+    start: DateLike = "2024-03-14",
+    end: DateLike = "2024-03-20",
+) -> DataFrame:
+    from carecadence.plans import insights
+
+    run = _run(spark, source_dir, start)
+    return insights.retention_trend_backfill(run, Period.of(start).as_of, Period.of(end).as_of)
+
+
+def history_restatement(
+    spark: SparkSession,
+    source_dir: str,
+    as_of: DateLike = DEFAULT_AS_OF,
+    days: int = 30,
+    cutoff: dt.datetime | str | None = None,
+) -> DataFrame:
+    """Changes to the overdue history from encounters entered after ``cutoff`` (default:
+    midnight seven days before the run date)."""
+    from carecadence.plans import insights
+
+    run = _run(spark, source_dir, as_of)
+    if cutoff is None:
+        c = dt.datetime.combine(run.period.days_before(7), dt.time())
+    elif isinstance(cutoff, str):
+        c = dt.datetime.fromisoformat(cutoff)
+    else:
+        c = cutoff
+    return insights.history_restatement(run, c, days)
+
+
+def quarantine_bad_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+    from carecadence.plans import insights
+
+    return insights.quarantine_counts(_run(spark, source_dir, DEFAULT_AS_OF))
+
+
+def approx_patients_per_facility_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    from carecadence.plans import insights
+
+    return insights.approx_patients_per_facility_month(_run(spark, source_dir, DEFAULT_AS_OF))
+
+
+def approx_overdue_quantiles(
+    spark: SparkSession, source_dir: str, as_of: DateLike = DEFAULT_AS_OF, days: int = 30
+) -> DataFrame:
+    from carecadence.plans import insights
+
+    return insights.approx_overdue_quantiles(_run(spark, source_dir, as_of), days)
+
+
+def overdue_review_sample(
+    spark: SparkSession,
+    source_dir: str,
+    as_of: DateLike = DEFAULT_AS_OF,
+    fraction: float = 0.05,
+    seed: int = 17,
+) -> DataFrame:
+    from carecadence.plans import insights
+
+    return insights.overdue_review_sample(_run(spark, source_dir, as_of), fraction, seed)
