@@ -157,4 +157,94 @@ history AS (
 ),
 published AS (
     SELECT * FROM history WHERE facility_name IN (SELECT site_name FROM synced)
+),
+snapshot AS (
+    SELECT DISTINCT p.y AS report_date, i.identifier AS de_identified_identifier,
+           CAST(p.y - m.recent_appointment AS INTEGER) AS number_of_days_overdue,
+           m.facility_name, m.district, m.prime_partner AS partner,
+           m.recent_appointment AS date_appointment_missed
+    FROM missed m JOIN ids i ON i.person_id = m.person_id CROSS JOIN params p
+),
+link_edges AS (
+    SELECT DISTINCT person_id, upper(trim(identifier)) AS ident
+    FROM de_identified_identifiers WHERE voided = 0
+),
+reach AS MATERIALIZED (
+    WITH RECURSIVE r(person_id, other) AS (
+        SELECT person_id, person_id FROM link_edges
+        UNION
+        SELECT r.person_id, e2.person_id
+        FROM r JOIN link_edges e1 ON e1.person_id = r.other
+        JOIN link_edges e2 ON e2.ident = e1.ident
+    )
+    SELECT * FROM r
+),
+att_summary AS (
+    SELECT d.appointment_date, d.district, d.facility_name, d.prime_partner,
+           d.n AS appointments_due,
+           d.n - coalesce(m.missed_appointments, 0) AS appointments_done,
+           coalesce(m.missed_appointments, 0) AS missed_appointments,
+           CASE WHEN m.missed_appointments IS NULL THEN 0
+                ELSE greatest(0, coalesce(v.n, 0) - (d.n - m.missed_appointments)) END AS visits_with_no_appt_in_q
+    FROM (SELECT appointment_date, district, facility_name, prime_partner, count(*) AS n
+          FROM due GROUP BY ALL) d
+    LEFT JOIN (SELECT visit_date, district, facility_name, prime_partner, count(*) AS n
+               FROM vis GROUP BY ALL) v
+      ON v.visit_date = d.appointment_date AND v.district IS NOT DISTINCT FROM d.district
+     AND v.facility_name IS NOT DISTINCT FROM d.facility_name
+     AND v.prime_partner IS NOT DISTINCT FROM d.prime_partner
+    LEFT JOIN missed_counts m
+      ON m.recent_appointment = d.appointment_date AND m.district IS NOT DISTINCT FROM d.district
+     AND m.facility_name IS NOT DISTINCT FROM d.facility_name
+     AND m.prime_partner IS NOT DISTINCT FROM d.prime_partner
+),
+reason_events AS (
+    SELECT m.district, m.facility_name, m.prime_partner, m.person_id,
+           m.recent_appointment AS missed_appointment_date,
+           CAST(e.visit_date AS DATE) AS date_of_incident,
+           CASE WHEN e.encounter_type_id = 78 THEN 'incomplete visit' ELSE 'transferred out' END AS classification
+    FROM missed m JOIN encounters e ON e.person_id = m.person_id
+    WHERE e.voided = 0 AND e.encounter_type_id IN (78, 138, 92)
+      AND CAST(e.visit_date AS DATE) > m.recent_appointment
+    UNION ALL
+    SELECT m.district, m.facility_name, m.prime_partner, m.person_id,
+           m.recent_appointment, CAST(o.start_date AS DATE), 'patient died'
+    FROM missed m JOIN outcomes o ON o.person_id = m.person_id CROSS JOIN params p
+    WHERE o.voided = 0 AND o.concept_id IN (3348, 3349)
+      AND CAST(o.start_date AS DATE) < m.recent_appointment
+      AND o.start_date > CAST(p.q - 365 AS TIMESTAMP)
+),
+reason_summary AS (
+    SELECT e.date_of_incident, e.district, e.facility_name, e.prime_partner,
+           e.incomplete_visits, e.transferred_out, e.deceased,
+           m.missed_appointments - e.incomplete_visits - e.transferred_out - e.deceased AS missed_for_unknown_reason
+    FROM (SELECT date_of_incident, district, facility_name, prime_partner,
+                 count(*) FILTER (WHERE classification = 'incomplete visit') AS incomplete_visits,
+                 count(*) FILTER (WHERE classification = 'transferred out') AS transferred_out,
+                 count(*) FILTER (WHERE classification = 'patient died') AS deceased
+          FROM (
+    SELECT m.district, m.facility_name, m.prime_partner, m.person_id,
+           m.recent_appointment AS missed_appointment_date,
+           CAST(e.visit_date AS DATE) AS date_of_incident,
+           CASE WHEN e.encounter_type_id = 78 THEN 'incomplete visit' ELSE 'transferred out' END AS classification
+    FROM missed m JOIN encounters e ON e.person_id = m.person_id
+    WHERE e.voided = 0 AND e.encounter_type_id IN (78, 138, 92)
+      AND CAST(e.visit_date AS DATE) > m.recent_appointment
+    UNION ALL
+    SELECT m.district, m.facility_name, m.prime_partner, m.person_id,
+           m.recent_appointment, CAST(o.start_date AS DATE), 'patient died'
+    FROM missed m JOIN outcomes o ON o.person_id = m.person_id CROSS JOIN params p
+    WHERE o.voided = 0 AND o.concept_id IN (3348, 3349)
+      AND CAST(o.start_date AS DATE) < m.recent_appointment
+      AND o.start_date > CAST(p.q - 365 AS TIMESTAMP)
+          ) ev
+          GROUP BY ALL) e
+    LEFT JOIN missed_counts m
+      ON m.recent_appointment = e.date_of_incident AND m.district IS NOT DISTINCT FROM e.district
+     AND m.facility_name IS NOT DISTINCT FROM e.facility_name
+     AND m.prime_partner IS NOT DISTINCT FROM e.prime_partner
+),
+unscheduled_counts AS (
+    SELECT visit_date, district, facility_name, prime_partner, count(*) AS total_vwa
+    FROM unscheduled GROUP BY ALL
 )

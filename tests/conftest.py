@@ -74,11 +74,22 @@ def duck(folder: str) -> duckdb.DuckDBPyConnection:
     return con
 
 
+def _plain(v):
+    """Nested rows, dicts and lists as tuples, so Spark and DuckDB values compare."""
+    if isinstance(v, dict):
+        return tuple(_plain(x) for x in v.values())
+    if isinstance(v, (list, tuple)):
+        return tuple(_plain(x) for x in v)
+    if isinstance(v, float):
+        return round(v, 9)
+    return v
+
+
 def bag(rows) -> dict:
     """Rows as a multiset of tuples."""
     out: dict = {}
     for r in rows:
-        key = tuple(r)
+        key = _plain(r)
         out[key] = out.get(key, 0) + 1
     return out
 
