@@ -21,7 +21,7 @@ from carecadence.functions.expressions import (
     sync_name_key,
 )
 from carecadence.operators.clinical import GEO, attach_site, bookings
-from carecadence.operators.relational import bounded_broadcast, live, union_all
+from carecadence.operators.relational import bounded_broadcast, live, null_safe_join, union_all
 from carecadence.plans import cohorts, overdue, summaries
 from carecadence.plans.context import Run
 from carecadence.session import ensure_checkpoint_dir
@@ -464,8 +464,13 @@ def history_restatement(run: Run, cutoff: dt.datetime, days: int | None = None)
 
 
 # -- approximate summaries ---------------------------------------------------------------
-def approx_patients_per_facility_month(run: Run, rsd: float = 0.01) -> DataFrame:
-    """Exact encounters and estimated distinct patients per facility and month."""
+def approx_patients_per_facility_month(run: Run, lg_k: int = 14) -> DataFrame:
+    """Exact encounters and estimated distinct patients per facility and month.
+
+    Patients are counted with a DataSketches HLL sketch (``hll_sketch_agg``): small groups
+    are counted exactly from the sketch's coupon list, large ones with about 0.8 % relative
+    error at ``lg_k`` 14, in a few kilobytes of state per group.
+    """
     enc = live(run.src.encounters).filter(F.col("program_id") == run.codes.program).select(
         "encounter_id", "person_id", F.trunc(calendar_day("visit_date"), "month").alias("month")
     )
@@ -474,7 +479,9 @@ def approx_patients_per_facility_month(run: Run, rsd: float = 0.01) -> DataFrame
         .groupBy(*GEO, "month")
         .agg(
             F.count_distinct("encounter_id").alias("encounters"),
-            F.approx_count_distinct("person_id", rsd).cast("double").alias("patients_estimate"),
+            F.hll_sketch_estimate(F.hll_sketch_agg("person_id", lg_k))
+            .cast("double")
+            .alias("patients_estimate"),
         )
     )
 
@@ -512,7 +519,7 @@ def overdue_review_sample(run: Run, fraction: float = 0.05, seed: int = 17) -> D
     # and each facility reads the first grid point at or above its level.
     grid = [i / 200 for i in range(1, 201)]
     quant = rows.groupBy(*keys).agg(F.percentile_approx("__u", grid, accuracy).alias("__grid"))
-    cut = quant.join(stats, keys).select(
+    cut = null_safe_join(quant, stats, keys, "inner").select(
         *keys,
         "__s",
         F.element_at(
@@ -520,7 +527,7 @@ def overdue_review_sample(run: Run, fraction: float = 0.05, seed: int = 17) -> D
             F.least(F.lit(len(grid)), F.ceil(F.col("__q") * len(grid)).cast("int") + 1),
         ).alias("__t"),
     )
-    candidates = rows.join(cut, keys).filter(F.col("__u") <= F.col("__t"))
+    candidates = null_safe_join(rows, cut, keys, "inner").filter(F.col("__u") <= F.col("__t"))
     w = Window.partitionBy(*keys).orderBy("__u", *snap.columns)
     return (
         candidates.withColumn("__r", F.row_number().over(w))
