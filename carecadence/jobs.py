@@ -396,3 +396,44 @@ def overdue_review_sample(
     from carecadence.plans import insights
 
     return insights.overdue_review_sample(_run(spark, source_dir, as_of), fraction, seed)
+
+
+# -- streaming ----------------------------------------------------------------------------
+def _stream_paths(spark: SparkSession, target: str | None, purpose: str) -> tuple[str, str]:
+    root = _target(spark, target, purpose)
+    return f"{root}/table", f"{root}/_checkpoint"
+
+
+def encounter_stream_ingest(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
+    from carecadence.streaming import jobs as streaming
+
+    table, checkpoint = _stream_paths(spark, target, "encounter-landing")
+    return streaming.encounter_landing(spark, source_dir, table, checkpoint)
+
+
+def appointment_stream_ingest(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
+    from carecadence.streaming import jobs as streaming
+
+    table, checkpoint = _stream_paths(spark, target, "appointment-landing")
+    return streaming.appointment_landing(spark, source_dir, table, checkpoint)
+
+
+def sync_log_stream_status(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
+    from carecadence.streaming import jobs as streaming
+
+    root, checkpoint = _stream_paths(spark, target, "sync-log-status")
+    return streaming.sync_log_status(spark, source_dir, root, checkpoint)
+
+
+def attendance_stream_counts(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
+    from carecadence.streaming import jobs as streaming
+
+    root, checkpoint = _stream_paths(spark, target, "attendance-counts")
+    return streaming.attendance_counts(spark, source_dir, root, checkpoint)
+
+
+def late_arrival_watch(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
+    from carecadence.streaming import jobs as streaming
+
+    root, checkpoint = _stream_paths(spark, target, "late-arrivals")
+    return streaming.late_arrivals(spark, source_dir, root, checkpoint)
