@@ -437,3 +437,34 @@ def late_arrival_watch(spark: SparkSession, source_dir: str, target: str | None
 
     root, checkpoint = _stream_paths(spark, target, "late-arrivals")
     return streaming.late_arrivals(spark, source_dir, root, checkpoint)
+
+
+# -- models -------------------------------------------------------------------------------
+def missed_appointment_risk(spark: SparkSession, source_dir: str, as_of: DateLike = "2024-09-01") -> DataFrame:
+    from carecadence.plans import models
+
+    return models.missed_appointment_risk(_run(spark, source_dir, as_of))
+
+
+def sync_failure_forecast(spark: SparkSession, source_dir: str, as_of: DateLike = DEFAULT_AS_OF) -> DataFrame:
+    from carecadence.plans import models
+
+    return models.sync_failure_forecast(_run(spark, source_dir, as_of))
+
+
+def patient_visit_segments(spark: SparkSession, source_dir: str, as_of: DateLike = DEFAULT_AS_OF) -> DataFrame:
+    from carecadence.plans import models
+
+    return models.patient_visit_segments(_run(spark, source_dir, as_of))
+
+
+def overdue_alert_stream(
+    spark: SparkSession,
+    source_dir: str,
+    as_of: DateLike = DEFAULT_AS_OF,
+    target: str | None = None,
+) -> DataFrame:
+    """Alerts raised as patients cross 14, 28 and 60 days overdue (see streaming.jobs)."""
+    from carecadence.streaming import jobs as streaming
+
+    return streaming.overdue_alerts(spark, source_dir, as_of, _target(spark, target, "overdue-alerts"))

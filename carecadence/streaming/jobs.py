@@ -160,3 +160,51 @@ def late_arrivals(spark: SparkSession, location: str, store_root: str, checkpoin
         F.count(F.lit(1)).alias("late_attendances"), F.min("visit_day").alias("oldest_visit_day")
     )
     return merge_running(watch, ["entry_day"], store_root, "late_arrival_watch", checkpoint)
+
+
+MILESTONES = (14, 28, 60)
+
+
+def overdue_alerts(
+    spark: SparkSession,
+    location: str,
+    as_of,
+    root: str,
+    codes: Codes = CODES,
+) -> DataFrame:
+    """Alerts for patients crossing 14, 28 and 60 days overdue, from arriving rows.
+
+    Encounters and appointments are landed once each by their streams (same checkpoints on
+    every run); the overdue list of the report date (the day before ``as_of``) is then
+    evaluated over the landed rows, and one alert is raised per identifier, missed day and
+    milestone reached.  Alerts already raised are kept in table ``overdue_alerts`` of the
+    store at ``root`` and never raised again, so a rerun adds only new crossings.
+    """
+    from carecadence.config import Period
+    from carecadence.plans.context import Run
+    from carecadence.plans.overdue import overdue_on_date
+
+    encounters = encounter_landing(spark, location, f"{root}/encounters", f"{root}/_checkpoints/encounters")
+    appointments = appointment_landing(
+        spark, location, f"{root}/appointments", f"{root}/_checkpoints/appointments"
+    )
+    src = Sources(spark, location, {"encounters": encounters, "appointments": appointments})
+    period = Period.of(as_of)
+    listed = overdue_on_date(Run(src, period, codes), period.yesterday)
+    keys = ["de_identified_identifier", "facility_name", "district", "partner", "date_appointment_missed", "milestone"]
+    crossings = listed.select(
+        "*", F.explode(F.array(*[F.lit(m) for m in MILESTONES])).alias("milestone")
+    ).filter(F.col("number_of_days_overdue") >= F.col("milestone")).select(
+        *keys,
+        F.col("number_of_days_overdue").alias("days_overdue_when_raised"),
+        F.col("report_date").alias("raised_for"),
+    )
+    store = ReportStore(spark, root)
+    current = store.entry("overdue_alerts")
+    if current is None:
+        store.publish("overdue_alerts", crossings, period.as_of)
+    else:
+        old = store.read_entry(current)
+        new = null_safe_join(crossings, old.select(*keys), keys, "left_anti")
+        store.publish("overdue_alerts", old.unionByName(new), period.as_of)
+    return store.read("overdue_alerts")
