@@ -154,7 +154,8 @@ def sync_outage_periods(run: Run, min_days: int = 3) -> DataFrame:
     lag over the site's success days (calendar-bounded), so no day-by-site grid is built.
     """
     y = run.period.yesterday
-    first_day = run.src.sync_logs.agg(F.min(calendar_day("created_at")).alias("d0"))
+    # The first logged night of any site: one value, computed by a distributed aggregate.
+    d0 = run.src.sync_logs.agg(F.min(calendar_day("created_at"))).first()[0]
     ok_days = (
         sync_reliability(run)
         .filter(F.col("succeeded") & (F.col("log_day") <= F.lit(y)))
@@ -167,11 +168,10 @@ def sync_outage_periods(run: Run, min_days: int = 3) -> DataFrame:
     )
     w = Window.partitionBy("site_id").orderBy("log_day")
     gaps = (
-        marks.crossJoin(F.broadcast(first_day))
-        .withColumn("__prev", F.lag("log_day").over(w))
+        marks.withColumn("__prev", F.lag("log_day").over(w))
         .select(
             "site_id",
-            F.coalesce(F.date_add("__prev", 1), F.col("d0")).alias("outage_start"),
+            F.coalesce(F.date_add("__prev", 1), F.lit(d0)).alias("outage_start"),
             F.date_sub("log_day", 1).alias("outage_end"),
         )
     )
@@ -421,23 +421,31 @@ def retention_trend_backfill(run: Run, start: dt.date, end: dt.date) -> DataFram
         "booking_rows": run.booking_rows().checkpoint(),
         "attendance_days": run.attendance_days(None, None).checkpoint(),
     }
+    names = ["synced_facilities", "patients_due", "patients_missed", "visits", "overdue_identifiers"]
     parts = []
     day = start
     while day <= end:
         r = run.at(day).use(**shared)
         figures = [
-            r.synced().agg(F.count(F.lit(1)).alias("synced_facilities")),
-            cohorts.appointments_due(r).agg(F.count_distinct("person_id").alias("patients_due")),
-            cohorts.missed_patients(r).agg(F.count(F.lit(1)).alias("patients_missed")),
-            cohorts.visits(r).agg(F.count(F.lit(1)).alias("visits")),
-            overdue.overdue_snapshot(r).agg(F.count(F.lit(1)).alias("overdue_identifiers")),
+            r.synced().select(F.lit(1).alias("__one")),
+            cohorts.appointments_due(r).select("person_id").distinct(),
+            cohorts.missed_patients(r).select("person_id"),
+            cohorts.visits(r).select("person_id"),
+            overdue.overdue_snapshot(r).select("de_identified_identifier"),
         ]
-        row = figures[0]
-        for f in figures[1:]:
-            row = row.crossJoin(f)
-        parts.append(row.select(F.lit(day).alias("run_date"), "*"))
+        for name, f in zip(names, figures):
+            parts.append(f.select(F.lit(day).alias("run_date"), F.lit(name).alias("__metric")))
         day += dt.timedelta(days=1)
-    return union_all(parts)
+    dates = run.spark.range((end - start).days + 1).select(
+        F.date_add(F.lit(start), F.col("id").cast("int")).alias("run_date")
+    )
+    counts = union_all(parts).groupBy("run_date").agg(
+        *[F.count_if(F.col("__metric") == n).alias(n) for n in names]
+    )
+    # Dates on which every figure is zero (a quarter's first day) still get a row.
+    return dates.join(counts, "run_date", "left").select(
+        "run_date", *[F.coalesce(F.col(n), F.lit(0)).cast("bigint").alias(n) for n in names]
+    )
 
 
 def history_restatement(run: Run, cutoff: dt.datetime, days: int | None = None) -> DataFrame:
