@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from carecadence.config import CODES, Codes, Period
 from carecadence.operators import clinical
 from carecadence.operators.relational import bounded_broadcast
+from carecadence.session import ensure_checkpoint_dir
 from carecadence.sources.reader import Sources
 
 
@@ -58,10 +59,14 @@ class Run:
         )
 
     def synced_dim(self) -> DataFrame:
-        """Facilities of the dimension whose name is on the synced list."""
+        """Facilities of the dimension whose name is on the synced list.
+
+        A filter of the size-checked dimension, so its size is bounded by that check and it
+        is broadcast without another count.
+        """
         return self._memo(
             "synced_dim",
-            lambda: bounded_broadcast(clinical.keep_synced(self.site_dim(), self.synced())),
+            lambda: F.broadcast(clinical.keep_synced(self.site_dim(), self.synced())),
         )
 
     # -- patient-sized inputs ----------------------------------------------------------
@@ -72,29 +77,61 @@ class Run:
             return self._cache["booking_rows"]
         return clinical.booking_rows(self.src, codes=self.codes)
 
+    def _within(self, first: dt.date | None, last: dt.date | None, lo: dt.date, hi: dt.date) -> bool:
+        return first is not None and last is not None and lo <= first and last <= hi
+
     def bookings_due(self, first: dt.date | None, last: dt.date | None) -> DataFrame:
-        """Booking rows with due day in [first, last]."""
+        """Booking rows with due day in [first, last].
+
+        Windows inside the quarter are cut from one checkpointed frame of the quarter's
+        bookings, so a report that needs several windows joins appointments with encounters
+        once; other windows are planned directly with the window pushed into the scan.
+        """
+        p = self.period
         if "booking_rows" in self._cache:
-            b = self._cache["booking_rows"]
-            cond = F.col("due_on").isNotNull()
-            if first is not None:
-                cond = cond & (F.col("due_on") >= F.lit(first))
-            if last is not None:
-                cond = cond & (F.col("due_on") <= F.lit(last))
-            return b.filter(cond)
-        return clinical.booking_rows(self.src, first, last, self.codes)
+            base = self._cache["booking_rows"]
+        elif self._within(first, last, p.quarter_start, p.quarter_end):
+            base = self._memo(
+                "quarter_bookings",
+                lambda: self._checkpoint(
+                    clinical.booking_rows(self.src, p.quarter_start, p.quarter_end, self.codes)
+                ),
+            )
+        else:
+            return clinical.booking_rows(self.src, first, last, self.codes)
+        cond = F.col("due_on").isNotNull()
+        if first is not None:
+            cond = cond & (F.col("due_on") >= F.lit(first))
+        if last is not None:
+            cond = cond & (F.col("due_on") <= F.lit(last))
+        return base.filter(cond)
 
     def attendance_days(self, first: dt.date | None, last: dt.date | None) -> DataFrame:
         """Distinct (person_id, visit_day) attendances with the day in [first, last]."""
+        p = self.period
+        early = p.quarter_minus(self.codes.early_grace_days)
         if "attendance_days" in self._cache:
-            a = self._cache["attendance_days"]
-            cond = F.lit(True)
-            if first is not None:
-                cond = cond & (F.col("visit_day") >= F.lit(first))
-            if last is not None:
-                cond = cond & (F.col("visit_day") <= F.lit(last))
-            return a.filter(cond)
-        return clinical.attendances(self.src, first, last, self.codes)
+            base = self._cache["attendance_days"]
+        elif self._within(first, last, early, p.quarter_end):
+            base = self._memo(
+                "window_attendance",
+                lambda: self._checkpoint(
+                    clinical.attendances(self.src, early, p.quarter_end, self.codes)
+                ),
+            )
+        else:
+            return clinical.attendances(self.src, first, last, self.codes)
+        cond = F.lit(True)
+        if first is not None:
+            cond = cond & (F.col("visit_day") >= F.lit(first))
+        if last is not None:
+            cond = cond & (F.col("visit_day") <= F.lit(last))
+        return base.filter(cond)
+
+    def _checkpoint(self, df: DataFrame) -> DataFrame:
+        """Materialise ``df`` in the shared checkpoint folder and cut its lineage."""
+        ensure_checkpoint_dir(self.spark)
+        return df.checkpoint(eager=True)
 
     def use(self, **frames: DataFrame) -> "Run":
         """Pin already materialised frames (``booking_rows``, ``attendance_days``, reports)."""
