@@ -41,17 +41,15 @@ def day_between(ts: str, first: dt.date | None, last: dt.date | None) -> Column:
 def bounded_broadcast(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """Mark ``df`` for broadcast only after checking it holds at most ``limit`` rows.
 
-    The frame is cached on the executors and counted in one small job; the count is the
-    size check, and the cache means the frame is computed once however many reports join
-    it (a lost cache block is recomputed from its lineage).  Above the limit the cache is
-    dropped and the frame is returned unmarked, so Spark plans a shuffle join instead
+    The frame is counted in one small job; the count is the size check.  It is not cached:
+    the frames checked here are facility-sized (recomputing them from a pruned, filtered
+    scan costs less than a cache entry), and a long-lived session that runs many reports
+    would otherwise collect one cache entry per report that nothing ever releases.  Above
+    the limit the frame is returned unmarked, so Spark plans a shuffle join instead
     (adaptive execution may still broadcast at run time if the shuffled side is small).
     """
-    cached = df.cache()
-    n = cached.count()
-    if n <= limit:
-        return F.broadcast(cached)
-    cached.unpersist()
+    if df.limit(limit + 1).count() <= limit:
+        return F.broadcast(df)
     return df
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from carecadence.config import CODES, Codes, Period
 from carecadence.operators import clinical
 from carecadence.operators.relational import bounded_broadcast
-from carecadence.session import ensure_checkpoint_dir
+from carecadence.session import materialize
 from carecadence.sources.reader import Sources
 
 
@@ -83,7 +83,7 @@ class Run:
     def bookings_due(self, first: dt.date | None, last: dt.date | None) -> DataFrame:
         """Booking rows with due day in [first, last].
 
-        Windows inside the quarter are cut from one checkpointed frame of the quarter's
+        Windows inside the quarter are cut from one materialised frame of the quarter's
         bookings, so a report that needs several windows joins appointments with encounters
         once; other windows are planned directly with the window pushed into the scan.
         """
@@ -94,7 +94,8 @@ class Run:
             base = self._memo(
                 "quarter_bookings",
                 lambda: self._checkpoint(
-                    clinical.booking_rows(self.src, p.quarter_start, p.quarter_end, self.codes)
+                    clinical.booking_rows(self.src, p.quarter_start, p.quarter_end, self.codes),
+                    "quarter-bookings",
                 ),
             )
         else:
@@ -116,7 +117,8 @@ class Run:
             base = self._memo(
                 "window_attendance",
                 lambda: self._checkpoint(
-                    clinical.attendances(self.src, early, p.quarter_end, self.codes)
+                    clinical.attendances(self.src, early, p.quarter_end, self.codes),
+                    "window-attendance",
                 ),
             )
         else:
@@ -128,10 +130,9 @@ class Run:
             cond = cond & (F.col("visit_day") <= F.lit(last))
         return base.filter(cond)
 
-    def _checkpoint(self, df: DataFrame) -> DataFrame:
-        """Materialise ``df`` in the shared checkpoint folder and cut its lineage."""
-        ensure_checkpoint_dir(self.spark)
-        return df.checkpoint(eager=True)
+    def _checkpoint(self, df: DataFrame, purpose: str) -> DataFrame:
+        """Materialise ``df`` as a Parquet table in the shared folder and cut its lineage."""
+        return materialize(self.spark, df, purpose)
 
     def use(self, **frames: DataFrame) -> "Run":
         """Pin already materialised frames (``booking_rows``, ``attendance_days``, reports)."""

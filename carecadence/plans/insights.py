@@ -24,7 +24,7 @@ from carecadence.operators.clinical import GEO, attach_site, bookings
 from carecadence.operators.relational import bounded_broadcast, live, null_safe_join, union_all
 from carecadence.plans import cohorts, overdue, summaries
 from carecadence.plans.context import Run
-from carecadence.session import ensure_checkpoint_dir
+from carecadence.session import ensure_checkpoint_dir, materialize
 
 DIED = "patient died"
 TRANSFERRED = "transferred out"
@@ -414,12 +414,11 @@ def retention_trend_backfill(run: Run, start: dt.date, end: dt.date) -> DataFram
     """Headline figures as of each run date in [start, end].
 
     The patient-sized inputs (bookings, attendance days) are computed once and
-    checkpointed; each run date then reads only those, and all dates run as one job.
+    written to the shared folder; each run date then reads only those, and all dates run as one job.
     """
-    ensure_checkpoint_dir(run.spark)
     shared = {
-        "booking_rows": run.booking_rows().checkpoint(),
-        "attendance_days": run.attendance_days(None, None).checkpoint(),
+        "booking_rows": materialize(run.spark, run.booking_rows(), "trend-bookings"),
+        "attendance_days": materialize(run.spark, run.attendance_days(None, None), "trend-attendance"),
     }
     names = ["synced_facilities", "patients_due", "patients_missed", "visits", "overdue_identifiers"]
     parts = []

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -46,3 +46,17 @@ def default_store_root(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """A fresh, unique folder under the shared root for one run's intermediate tables."""
     return f"{shared_root(spark)}/scratch/{purpose}-{uuid.uuid4().hex}"
+
+
+def materialize(spark: SparkSession, df: DataFrame, purpose: str) -> DataFrame:
+    """Write ``df`` once as Parquet under the shared root and read it back.
+
+    This cuts the lineage the way ``checkpoint()`` does, but computes ``df`` only once (a
+    reliable RDD checkpoint computes it a second time to write it) and stores it columnar
+    and compressed, so later filters and projections are pushed into the scan and skip row
+    groups by their statistics.  The folder is fresh and lives in the shared folder every
+    executor can reach, so a lost executor costs only its unfinished write tasks.
+    """
+    path = scratch_path(spark, purpose)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
