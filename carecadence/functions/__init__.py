@@ -4,9 +4,15 @@ from carecadence.functions.expressions import (
     age_bracket,
     age_years,
     calendar_day,
+    days_overdue,
+    default_if_null,
     facility_key,
     gender_label,
     overdue_bucket,
+    quarter_end,
+    quarter_start,
+    residual,
+    shift_days,
     site_key,
     status_succeeded,
     sync_name_key,
@@ -16,9 +22,15 @@ __all__ = [
     "age_bracket",
     "age_years",
     "calendar_day",
+    "days_overdue",
+    "default_if_null",
     "facility_key",
     "gender_label",
     "overdue_bucket",
+    "quarter_end",
+    "quarter_start",
+    "residual",
+    "shift_days",
     "site_key",
     "status_succeeded",
     "sync_name_key",

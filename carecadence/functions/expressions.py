@@ -110,3 +110,43 @@ def overdue_bucket(days: Column | str, gaps: bool = False) -> Column:
         .when(d > 60, over60)
         .otherwise(F.lit(""))
     )
+
+
+def shift_days(day: Column | str | dt.date, n: int) -> Column:
+    """The day ``n`` days after ``day`` (before, for negative ``n``); a literal date stands in
+    for the clock, so reruns for a past run date give the same answer."""
+    d = F.lit(day) if isinstance(day, dt.date) else _col(day)
+    return F.date_add(d, n)
+
+
+def quarter_start(day: Column | str) -> Column:
+    """First day of the calendar quarter of ``day``."""
+    return F.trunc(_col(day), "quarter")
+
+
+def quarter_end(day: Column | str) -> Column:
+    """Last day of the calendar quarter of ``day``."""
+    return F.date_sub(F.add_months(quarter_start(day), 3), 1)
+
+
+def days_overdue(report_date: Column | str, due_date: Column | str) -> Column:
+    """Whole days from the due day to the report date (negative before the due day)."""
+    return F.datediff(_col(report_date), _col(due_date))
+
+
+def default_if_null(c: Column | str, default: object) -> Column:
+    """``c``, or ``default`` where it is NULL (0 for counts, a sentinel day for dates)."""
+    return F.coalesce(_col(c), F.lit(default))
+
+
+def residual(total: Column | str, parts: list[Column | str], floor: bool = True) -> Column:
+    """``total`` minus the sum of ``parts``.
+
+    With ``floor`` the result is never below 0 (and a NULL difference becomes 0, since
+    ``greatest`` skips NULLs); without it a NULL anywhere gives NULL, as plain SQL arithmetic
+    does.
+    """
+    diff = _col(total)
+    for p in parts:
+        diff = diff - _col(p)
+    return F.greatest(F.lit(0), diff) if floor else diff

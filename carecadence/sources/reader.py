@@ -59,6 +59,23 @@ def read_source(spark: SparkSession, location: str, name: str) -> DataFrame:
     )
 
 
+def scan_table(
+    spark: SparkSession, location: str, name: str, schema: T.StructType | None = None
+) -> DataFrame:
+    """Read table ``name`` (``<location>/<name>.parquet``).
+
+    Source tables get their declared schema checked and applied; other tables are read as
+    stored, or cast to ``schema`` when one is given.  Reading is lazy: only the columns and
+    rows a later plan asks for are scanned.
+    """
+    if schema is None and name in SOURCE_SCHEMAS:
+        return read_source(spark, location, name)
+    df = spark.read.parquet(f"{location.rstrip('/')}/{name}.parquet")
+    if schema is None:
+        return df
+    return df.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+
+
 @dataclass
 class Sources:
     """The bundle of source tables one run reads, loaded lazily and once each.
