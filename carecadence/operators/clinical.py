@@ -88,10 +88,18 @@ def booking_rows(
         calendar_day("appointment_date").alias("due_on"),
         F.col("appointment_date").alias("due_at"),
     )
+    # Rows with the same encounter_id are copies, so one row per encounter loses nothing.
+    # Collapsing them first (map-side partial aggregation) keeps a much-copied encounter from
+    # multiplying with each copy of its appointments in the join, and the aggregate is keyed
+    # like the join, so this side is shuffled once.
     encs = (
         live(src.encounters)
         .filter(F.col("program_id") == codes.program)
-        .select("encounter_id", "person_id", calendar_day("visit_date").alias("booked_on"))
+        .groupBy("encounter_id")
+        .agg(
+            F.min("person_id").alias("person_id"),
+            F.min(calendar_day("visit_date")).alias("booked_on"),
+        )
     )
     return appts.join(encs, "encounter_id", "inner").select(
         "person_id", "encounter_id", "booked_on", "due_on", "due_at"
