@@ -189,15 +189,17 @@ def drop_matching(df: DataFrame, other: DataFrame, key: str, null_aware: bool =
 
     With ``null_aware`` the result follows SQL ``NOT IN``: a NULL key in ``other`` empties
     the result, and a row with a NULL key is kept only when ``other`` is empty.  That is a
-    plain anti join plus two scalar subqueries (counts over ``other``), so it keeps a
+    plain anti join plus one scalar subquery (two counts over ``other``), so it keeps a
     shuffle join for large ``other`` instead of the broadcast-only null-aware anti join.
     """
     anti = df.join(other.select(key).where(F.col(key).isNotNull()).distinct(), key, "left_anti")
     if not null_aware:
         return anti
-    n = other.select(F.count(F.lit(1))).scalar()
-    nulls = other.select(F.count_if(F.col(key).isNull())).scalar()
-    return anti.filter((nulls == 0) & (F.col(key).isNotNull() | (n == 0)))
+    # One scalar subquery (a single aggregate over ``other``) gives both counts.
+    stats = other.select(
+        F.struct(F.count(F.lit(1)).alias("n"), F.count_if(F.col(key).isNull()).alias("nulls"))
+    ).scalar()
+    return anti.filter((stats["nulls"] == 0) & (F.col(key).isNotNull() | (stats["n"] == 0)))
 
 
 def events_relative_to(
