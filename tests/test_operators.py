@@ -202,3 +202,29 @@ def test_scan_replace_and_copy(spark):
     summary = copy_tables(spark, first.root, os.path.join(root, "store_b"), ["t"])
     assert [tuple(r) for r in summary.collect()] == [("t", 2)]
     assert sorted(r.x for r in ReportStore(spark, os.path.join(root, "store_b")).read("t").collect()) == [2, 3]
+
+
+def test_encounter_copies_do_not_multiply_bookings(spark):
+    from carecadence.operators.clinical import booking_rows, bookings
+    from carecadence.sources.reader import Sources
+    from carecadence.sources.schemas import SOURCE_SCHEMAS
+
+    # Made-up rows: encounter 10 is stored three times, its appointment 100 twice, and a
+    # second appointment 101 of the same encounter once.
+    visit = TS(2024, 1, 10, 9, 0)
+    encounters = spark.createDataFrame(
+        [(10, 7, 1, 1, visit, visit, 0)] * 3 + [(11, 8, 1, 1, visit, visit, 1)],
+        SOURCE_SCHEMAS["encounters"],
+    )
+    appointments = spark.createDataFrame(
+        [(100, 10, TS(2024, 2, 10), 5373, 0)] * 2
+        + [(101, 10, TS(2024, 3, 1), 5373, 0), (102, 11, TS(2024, 2, 1), 5373, 0)],
+        SOURCE_SCHEMAS["appointments"],
+    )
+    src = Sources(spark, None, {"encounters": encounters, "appointments": appointments})
+    # One row per appointment row: the copies of the encounter add nothing; the voided
+    # encounter 11 drops its appointment.
+    assert booking_rows(src).count() == 3
+    assert bag(bookings(src)) == Counter(
+        [(7, 10, D(2024, 1, 10), D(2024, 2, 10)), (7, 10, D(2024, 1, 10), D(2024, 3, 1))]
+    )
