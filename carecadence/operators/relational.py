@@ -231,39 +231,39 @@ def asof_max(
     left: DataFrame, right: DataFrame, key: str, on: str, value: str, out: str | None = None
 ) -> DataFrame:
     """For each row of ``left``, the largest ``value`` among rows of ``right`` with the same
-    ``key`` and ``on`` strictly earlier; NULL when there is none.
-
-    Both sides are stacked and one running maximum per key is taken in ``on`` order, with
-    left rows sorted ahead of right rows on the same ``on``, so equal times do not count.
-    This replaces pairing every left row with every earlier right row.  Reduce both sides to
-    distinct (key, on) first where possible: a key's rows are then bounded by the calendar.
+    ``key`` and ``on`` strictly earlier; NULL when there is none (or when the row's key or
+    ``on`` is NULL, as an equality on NULL never matches).
+
+    Both sides are first reduced to distinct (key, on): the right side to its maximum per
+    (key, on), the left side to the (key, on) pairs it asks about.  These are stacked and one
+    running maximum per key is taken in ``on`` order, with questions sorted ahead of answers
+    on the same ``on`` so equal times do not count, and the answers are joined back to the
+    left rows.  No left row is paired with every earlier right row, and a key's window holds
+    at most its distinct ``on`` values, however many rows the key has.
     """
     out = out or value
-    l_cols = left.columns
-    stacked = left.select(
-        *[F.col(c) for c in l_cols], F.lit(0).alias("__side"), F.lit(None).cast(
-            right.schema[value].dataType
-        ).alias("__v")
-    ).unionByName(
-        right.select(
-            *[
-                F.col(c) if c in (key, on) else F.lit(None).cast(left.schema[c].dataType).alias(c)
-                for c in l_cols
-            ],
-            F.lit(1).alias("__side"),
-            F.col(value).alias("__v"),
-        )
+    vtype = right.schema[value].dataType
+    answers = (
+        right.where(F.col(key).isNotNull() & F.col(on).isNotNull())
+        .groupBy(key, on)
+        .agg(F.max(value).alias("__v"))
+        .withColumn("__side", F.lit(1))
     )
-    w = (
-        Window.partitionBy(key)
-        .orderBy(F.col(on).asc_nulls_last(), "__side")
-        .rowsBetween(Window.unboundedPreceding, -1)
+    questions = (
+        left.select(key, on)
+        .where(F.col(key).isNotNull() & F.col(on).isNotNull())
+        .distinct()
+        .withColumn("__v", F.lit(None).cast(vtype))
+        .withColumn("__side", F.lit(0))
     )
-    return (
-        stacked.withColumn(out, F.when(F.col(on).isNotNull(), F.max("__v").over(w)))
+    w = Window.partitionBy(key).orderBy(on, "__side").rowsBetween(Window.unboundedPreceding, -1)
+    found = (
+        questions.unionByName(answers)
+        .withColumn(out, F.max("__v").over(w))
         .filter(F.col("__side") == 0)
-        .drop("__side", "__v")
+        .select(key, on, out)
     )
+    return left.join(found, [key, on], "left").select(*left.columns, out)
 
 
 def same_day_join(
