@@ -143,7 +143,7 @@ def _link_long(members: np.ndarray, free: np.ndarray) -> list[np.ndarray]:
 def _links(members: np.ndarray, triple: tuple[int, int, int]) -> np.ndarray:
     """Links among fingerprints that share the bytes at three places."""
     mask = np.uint64(sum(0xFF << 8 * p for p in triple))
-    members = np.unique(members)
+    members = W.distinct(members)
     members = members[np.argsort(members & mask, kind="stable")]
     keys = members & mask
     cuts = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1], [True]]))

@@ -25,7 +25,7 @@ from carecadence.llm.ranges import free_name, text_bytes, with_range
 
 WINDOW_WORDS = 13
 #: Text per chunk of documents, and per range of hashes.
-CHUNK_BYTES = 16 << 20
+CHUNK_BYTES = 8 << 20
 
 RESULTS = ["n_words", "n_removed", "removed_spans"]
 _SPANS = ArrayType(StructType([StructField("first_word", IntegerType()), StructField("end_word", IntegerType())]))
@@ -118,7 +118,7 @@ def remove_repeated_passages(
     width = (1 << 64) // parts + 1
 
     def send(rows: pa.Table) -> pa.Table:
-        hashes = np.unique(_windows(*W.utf8(rows[text]))[0])
+        hashes = W.distinct(_windows(*W.utf8(rows[text]))[0])
         limits = np.array([min(i * width, (1 << 64) - 1) for i in range(1, parts)], dtype=np.uint64)
         groups = np.split(hashes, np.searchsorted(hashes, limits))
         filled = [i for i, group in enumerate(groups) if len(group)]
