@@ -11,7 +11,21 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carecadence.llm import byte_bpe, repetition, simhash, substring_dedup
+from carecadence.llm import byte_bpe, hilbert, repetition, simhash, substring_dedup, url_filter
+from carecadence.llm.url_filter import Rule
+
+#: Which addresses are wanted and which are not, whatever the language models say.
+URL_RULES = [
+    Rule("com/", allow=True),
+    Rule("example.com/en/", allow=False),
+    Rule("www.example.com/en/", allow=True),
+    Rule("net/es/", allow=False),
+    Rule("net/fr/", allow=False),
+]
+
+SHARDS = 16
+#: Columns that readers of the shards filter on.
+SHARD_AXES = ["lang", "source", "n_chars", "doc_id"]
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -35,6 +49,28 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     return simhash.near_duplicates(spark, _table(spark, folder, "documents"))
 
 
+def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each page's address is allowed, by rule or by the language models."""
+    pages = _table(spark, folder, "pages").select("page_id", "url")
+    return url_filter.judge_urls(spark, pages, URL_RULES).select("page_id", "host", "path", "rule", "verdict")
+
+
+def document_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """The shard of each document and its place there, along a curve through the metadata."""
+    docs = _table(spark, folder, "documents").select(
+        "doc_id",
+        "lang",
+        "source",
+        "n_chars",
+        (F.coalesce(F.octet_length("text"), F.lit(0)).cast("long") + 1).alias("size"),
+        F.crc32(F.coalesce("text", F.lit("")).cast("binary")).alias("text_crc32"),
+    )
+    placed = hilbert.shard_along_curve(docs, SHARD_AXES, SHARDS, ["doc_id", "text_crc32"])
+    return placed.select(
+        "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")
+    )
+
+
 def token_ids(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Token ids of each document, and what they decode to, as digests.
 

@@ -47,7 +47,7 @@ def place_triples() -> list[tuple[int, int, int]]:
     two places in a group and one in the next.
     """
     group = [p * 3 // PLACES for p in range(PLACES)]
-    fits = lambda t: any(
+    fits = lambda t: any(
         sum(group[p] == g for p in t) == 3
         or (sum(group[p] == g for p in t) == 2 and sum(group[p] == (g + 1) % 3 for p in t) == 1)
         for g in range(3)
