@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carecadence.llm import byte_bpe, hilbert, repetition, simhash, substring_dedup, url_filter
+from carecadence.llm import byte_bpe, chat, hilbert, mixing, repetition, simhash, substring_dedup, toxicity, url_filter
 from carecadence.llm.url_filter import Rule
 
 #: Which addresses are wanted and which are not, whatever the language models say.
@@ -97,3 +97,45 @@ def repetition_verdicts(spark: SparkSession, folder: str) -> DataFrame:
         F.col("acceptable").alias("kept"),
         *(m[name].alias(name) for name in [*repetition.COUNTS[5:], *repetition.PHRASES]),
     )
+
+
+def chat_digests(turns: DataFrame) -> DataFrame:
+    """Formats conversations (conv_id, turn, role, text) and tells what can be read back."""
+    read = chat.read_back(chat.format_conversations(turns))
+    spoken = F.array_join(F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n"))), "")
+    return read.select(
+        "conv_id",
+        F.size("turns").cast("long").alias("n_turns"),
+        _sha256(spoken).alias("turns_sha256"),
+        F.length("loss_text").cast("long").alias("loss_chars"),
+        _sha256(F.col("loss_text")).alias("loss_sha256"),
+        F.length("formatted").cast("long").alias("formatted_chars"),
+    )
+
+
+def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each document stands when all sources are mixed to their weights."""
+    docs = _table(spark, folder, "documents").select("doc_id", "source")
+    return mixing.mix_sources(spark, docs).select("doc_id", "source", "block", "slot", "position")
+
+
+def for_training(doc_id: Column) -> Column:
+    """Two thirds of all ids; the others stay unseen, to measure accuracy on."""
+    return F.pmod(F.crc32(doc_id.cast("string").cast("binary")), F.lit(3)) != 1
+
+
+def toxicity_model(spark: SparkSession, folder: str) -> toxicity.ToxicityModel:
+    """A model of the folder's labels, without those kept for measuring."""
+    labels = _table(spark, folder, "labels").filter(for_training(F.col("doc_id"))).select("doc_id", "toxic")
+    return toxicity.train(spark, _table(spark, folder, "documents").select("doc_id", "text").join(labels, "doc_id"))
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely each document is toxic."""
+    scored = toxicity_model(spark, folder).score(_table(spark, folder, "documents").select("doc_id", "text"))
+    return scored.select(
+        "doc_id",
+        (~for_training(F.col("doc_id"))).alias("held_out"),
+        "score",
+        (F.col("score") >= toxicity.TOXIC_SCORE).cast("int").alias("predicted"),
+    )
