@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import base64
 import heapq
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -26,8 +27,8 @@ from pyspark.sql import functions as F
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 #: Pieces of the texts that are held at a time, and distinct pieces whose ids are remembered.
-BATCH_PIECES = 2_000_000
-REMEMBERED_PIECES = 1_000_000
+BATCH_PIECES = 500_000
+REMEMBERED_PIECES = 500_000
 
 _NONE = np.int64(1 << 40)
 
@@ -186,11 +187,6 @@ def _merges(name: str) -> Merges:
         return Merges(lines.read().splitlines())
 
 
-@lru_cache(maxsize=2)
-def _encoder(name: str, pattern: str) -> Encoder:
-    return Encoder(_merges(name), pattern)
-
-
 def _shipped(spark: SparkSession, rank_file: str) -> str:
     """Send the rank file to every executor; returns the name it has there."""
     spark.sparkContext.addFile(rank_file)
@@ -205,8 +201,10 @@ def encode(spark: SparkSession, text: Column | str, rank_file: str, pattern: str
     name = _shipped(spark, rank_file)
 
     @F.arrow_udf("binary")
-    def packed_ids(texts: pa.Array) -> pa.Array:
-        return pa.array(_encoder(name, pattern).encode(texts.to_pylist()), pa.binary())
+    def packed_ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        encoder = Encoder(_merges(name), pattern)  # what it remembers goes with the task
+        for texts in batches:
+            yield pa.array(encoder.encode(texts.to_pylist()), pa.binary())
 
     return packed_ids(text)
 

@@ -18,7 +18,8 @@ import pyarrow.compute as pc
 WHITE = np.zeros(256, dtype=bool)
 WHITE[[0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D]] = True
 
-BLOCK_BYTES = 2 << 20
+#: Text that is worked through at once; the arrays for it take about 100 times as much memory.
+BLOCK_BYTES = 1 << 20
 
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 1 << 64)
@@ -65,7 +66,7 @@ def _tables(n: int) -> tuple[np.ndarray, np.ndarray]:
     """Powers of the base and of its inverse, at least ``n`` of each."""
     global _powers, _inverses
     if len(_powers) < n:
-        size = max(n, 2 * BLOCK_BYTES)
+        size = max(n, BLOCK_BYTES + 1)
         for name, base in (("_powers", _BASE), ("_inverses", _INVERSE)):
             table = np.full(size, base, dtype=np.uint64)
             table[0] = 1
