@@ -26,7 +26,7 @@ BLOCK_DOCS = 16
 #: Slots after which the schedule repeats.
 ROUND_SLOTS = 1_000
 #: Documents of one source that are numbered in one task, about.
-CELL_DOCS = 50_000
+CELL_DOCS = 5_000
 
 
 @dataclass(frozen=True)
