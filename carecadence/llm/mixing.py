@@ -20,7 +20,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carecadence.llm.ranges import free_name, numbered
-from carecadence.operators.relational import null_safe_join
 
 BLOCK_DOCS = 16
 #: Slots after which the schedule repeats.
