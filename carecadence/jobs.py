@@ -176,13 +176,23 @@ def daily_refresh(
     as_of: DateLike | None = None,
     days: int = 30,
     target: str | None = None,
+    quarantine: bool = False,
 ) -> DataFrame:
     """Rebuild the fourteen reporting tables for ``as_of`` (default: today) into the store
-    at ``target`` (default: ``reports`` under the shared folder) and return their sizes."""
+    at ``target`` (default: ``reports`` under the shared folder) and return their sizes.
+
+    With ``quarantine``, bad source rows are first written to table ``quarantined_rows`` there
+    and the reports are built from the others.
+    """
+    from carecadence.plans import insights
     from carecadence.plans.refresh import refresh
 
-    day = dt.date.today() if as_of is None else as_of
-    return refresh(_run(spark, source_dir, day), _target(spark, target, "reports"), days)
+    run = _run(spark, source_dir, dt.date.today() if as_of is None else as_of)
+    root = _target(spark, target, "reports")
+    if quarantine:
+        insights.quarantine(run, root)
+        run = Run(insights.clean_sources(run), run.period, run.codes)
+    return refresh(run, root, days)
 
 
 def resume_refresh(
@@ -221,9 +231,10 @@ def dashboard_export(
     The summary is bounded by days of a quarter times facilities, so one writer task is
     enough for the single file the dashboard loads.
     """
-    ordered = summaries.dashboard_order(summaries.attendance_summary(_run(spark, source_dir, as_of)))
+    summary = summaries.attendance_summary(_run(spark, source_dir, as_of))
+    ordered = summaries.dashboard_order(summary.repartition(1))
     path = _target(spark, target, "dashboard-export")
-    ordered.coalesce(1).write.mode("overwrite").option("header", True).csv(path)
+    ordered.write.mode("overwrite").option("header", True).csv(path)
     return ordered
 
 
@@ -366,10 +377,12 @@ def history_restatement(
     return insights.history_restatement(run, c, days)
 
 
-def quarantine_bad_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+def quarantine_bad_rows(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
+    """Write rows that can never enter a report to table ``quarantined_rows`` of the store at
+    ``target`` and count them; ``daily_refresh(..., quarantine=True)`` goes on without them."""
     from carecadence.plans import insights
 
-    return insights.quarantine_counts(_run(spark, source_dir, DEFAULT_AS_OF))
+    return insights.quarantine(_run(spark, source_dir, DEFAULT_AS_OF), _target(spark, target, "quarantine"))
 
 
 def approx_patients_per_facility_month(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -190,6 +190,7 @@ def unscheduled_visits(run: Run) -> DataFrame:
         booked = (
             run.booking_rows()
             .select("person_id", "booked_on", "due_on")
+            .distinct()
             .join(patients, "person_id", "left_semi")
         )
         per_day = booked.groupBy("person_id", F.col("booked_on").alias("day")).agg(

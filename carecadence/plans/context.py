@@ -61,12 +61,11 @@ class Run:
     def synced_dim(self) -> DataFrame:
         """Facilities of the dimension whose name is on the synced list.
 
-        A filter of the size-checked dimension, so its size is bounded by that check and it
-        is broadcast without another count.
+        Its own size is checked before it is marked for broadcast.
         """
         return self._memo(
             "synced_dim",
-            lambda: F.broadcast(clinical.keep_synced(self.site_dim(), self.synced())),
+            lambda: bounded_broadcast(clinical.keep_synced(self.site_dim(), self.synced())),
         )
 
     # -- patient-sized inputs ----------------------------------------------------------

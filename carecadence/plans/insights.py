@@ -21,10 +21,13 @@ from carecadence.functions.expressions import (
     sync_name_key,
 )
 from carecadence.operators.clinical import GEO, attach_site, bookings
+from carecadence.operators.components import connected_components
 from carecadence.operators.relational import bounded_broadcast, live, null_safe_join, union_all
 from carecadence.plans import cohorts, overdue, summaries
 from carecadence.plans.context import Run
-from carecadence.session import ensure_checkpoint_dir, materialize
+from carecadence.session import materialize
+from carecadence.sources.reader import Sources
+from carecadence.sources.store import ReportStore
 
 DIED = "patient died"
 TRANSFERRED = "transferred out"
@@ -275,47 +278,28 @@ def appointment_interval_mix(run: Run) -> DataFrame:
     )
 
 
-def patient_record_linkage(run: Run, checkpoint_every: int = 4) -> DataFrame:
-    """Connected components of patient ids that share a normalised live pseudonym.
+def patient_record_linkage(run: Run) -> DataFrame:
+    """Groups of patient ids that share a normalised live pseudonym, directly or in steps.
 
-    Minimum-label propagation over the patient-identifier graph: each round gives every
-    identifier the smallest label of its patients and every patient the smallest label of
-    its identifiers, until no label changes.  Both steps are grouped aggregates (partial
-    aggregation absorbs an identifier shared by many ids); the lineage is cut with
-    ``checkpoint()`` every few rounds.
+    Each id is linked to the smallest id with the same pseudonym, so a pseudonym shared by
+    many ids yields one link per id; the groups are the connected components.
     """
-    ensure_checkpoint_dir(run.spark)
-    edges = (
+    held = (
         live(run.src.de_identified_identifiers)
         .select("person_id", F.upper(F.trim("identifier")).alias("ident"))
+        .filter(F.col("ident").isNotNull())
         .distinct()
-        .checkpoint()
     )
-    labels = edges.groupBy("person_id").agg(F.col("person_id").alias("label")).checkpoint()
-    rounds = 0
-    while True:
-        ident_label = edges.join(labels, "person_id").groupBy("ident").agg(
-            F.min("label").alias("label")
-        )
-        new = edges.join(ident_label, "ident").groupBy("person_id").agg(
-            F.min("label").alias("label")
-        )
-        rounds += 1
-        if rounds % checkpoint_every == 0:
-            new = new.checkpoint()
-        changed = (
-            new.join(labels.withColumnRenamed("label", "__old"), "person_id")
-            .filter(F.col("label") != F.col("__old"))
-            .limit(1)
-            .count()
-        )
-        labels = new
-        if changed == 0:
-            break
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("group_size"))
-    return labels.join(sizes, "label").select(
-        "person_id", F.col("label").alias("group_id"), "group_size"
+    least = held.groupBy("ident").agg(F.min("person_id").alias("least"))
+    groups = connected_components(run.spark, held.join(least, "ident").select("person_id", "least"))
+    labels = (
+        held.select("person_id")
+        .distinct()
+        .join(groups.withColumnRenamed("node", "person_id"), "person_id", "left")
+        .select("person_id", F.coalesce("component", "person_id").alias("group_id"))
     )
+    sizes = labels.groupBy("group_id").agg(F.count(F.lit(1)).alias("group_size"))
+    return labels.join(sizes, "group_id").select("person_id", "group_id", "group_size")
 
 
 # -- dashboard roll-ups ------------------------------------------------------------------
@@ -474,18 +458,19 @@ def history_restatement(run: Run, cutoff: dt.datetime, days: int | None = None)
 def approx_patients_per_facility_month(run: Run, lg_k: int = 14) -> DataFrame:
     """Exact encounters and estimated distinct patients per facility and month.
 
-    Patients are counted with a DataSketches HLL sketch (``hll_sketch_agg``): small groups
+    Copies of an encounter are removed first, so a plain count runs beside the sketch and both
+    are partial aggregates.  Patients are counted with a DataSketches HLL sketch (``hll_sketch_agg``): small groups
     are counted exactly from the sketch's coupon list, large ones with about 0.8 % relative
     error at ``lg_k`` 14, in a few kilobytes of state per group.
     """
     enc = live(run.src.encounters).filter(F.col("program_id") == run.codes.program).select(
         "encounter_id", "person_id", F.trunc(calendar_day("visit_date"), "month").alias("month")
-    )
+    ).distinct()
     return (
         attach_site(enc, run.site_dim())
         .groupBy(*GEO, "month")
         .agg(
-            F.count_distinct("encounter_id").alias("encounters"),
+            F.count("encounter_id").alias("encounters"),
             F.hll_sketch_estimate(F.hll_sketch_agg("person_id", lg_k))
             .cast("double")
             .alias("patients_estimate"),
@@ -599,7 +584,29 @@ def quarantined_rows(run: Run) -> DataFrame:
     return union_all(parts)
 
 
-def quarantine_counts(run: Run) -> DataFrame:
-    return quarantined_rows(run).groupBy("table_name", "reason").agg(
+def clean_sources(run: Run) -> Sources:
+    """The run's sources without the rows that ``quarantined_rows`` lists."""
+    src = run.src
+    enc, appts = src.encounters.distinct(), src.appointments.distinct()
+    sites = bounded_broadcast(src.sites.select(F.col("site_id").alias("__site")).distinct())
+    booked = src.encounters.groupBy("encounter_id").agg(F.max(calendar_day("visit_date")).alias("__booked"))
+    due = calendar_day("appointment_date")
+    return src.replace(
+        encounters=enc.filter(F.col("voided").isNotNull()).join(sites, site_key("person_id") == F.col("__site"), "left_semi"),
+        appointments=appts.filter(F.col("voided").isNotNull() & F.col("appointment_date").isNotNull())
+        .join(booked, "encounter_id")
+        .filter(F.coalesce(due >= F.col("__booked"), F.lit(True)))
+        .select(*appts.columns),
+        people=src.people.distinct().filter(F.col("voided").isNotNull()),
+        de_identified_identifiers=src.de_identified_identifiers.distinct(),
+    )
+
+
+def quarantine(run: Run, target: str) -> DataFrame:
+    """Write the quarantined rows as table ``quarantined_rows`` of the store at ``target``;
+    returns how many there are per table and reason."""
+    store = ReportStore(run.spark, target)
+    written = store.read_entry(store.publish("quarantined_rows", quarantined_rows(run), run.period.as_of))
+    return written.groupBy("table_name", "reason").agg(
         F.sum("copies").cast("bigint").alias("row_count")
     )

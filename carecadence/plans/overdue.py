@@ -132,16 +132,24 @@ def overdue_intervals_between(run: Run, first_r: dt.date, last_r: dt.date) -> Da
 
 
 def _explode_listing(run: Run, intervals: DataFrame) -> DataFrame:
-    """One row per report date of each interval and live identifier of the patient."""
-    dates = F.sequence(F.col("first_overdue_date"), F.col("last_overdue_date"))
-    listed = intervals.join(live_identifiers(run), "person_id", "inner").select(
-        F.explode(dates).alias("report_date"),
-        "de_identified_identifier",
-        "facility_name",
-        "district",
-        F.col("prime_partner").alias("partner"),
-        F.col("missed_date").alias("date_appointment_missed"),
+    """One row per report date of each interval and live identifier of the patient.
+
+    Patients who share an identifier, facility and missed date are merged first: their
+    intervals begin on the same day, so the latest end covers them all and the exploded rows
+    need no further shuffle.
+    """
+    merged = (
+        intervals.join(live_identifiers(run), "person_id", "inner")
+        .groupBy(
+            "de_identified_identifier",
+            "facility_name",
+            "district",
+            F.col("prime_partner").alias("partner"),
+            F.col("missed_date").alias("date_appointment_missed"),
+        )
+        .agg(F.min("first_overdue_date").alias("__first"), F.max("last_overdue_date").alias("__last"))
     )
+    listed = merged.withColumn("report_date", F.explode(F.sequence("__first", "__last")))
     days = F.datediff(F.col("report_date"), F.col("date_appointment_missed"))
     return listed.select(
         "report_date",
@@ -152,7 +160,29 @@ def _explode_listing(run: Run, intervals: DataFrame) -> DataFrame:
         "district",
         "partner",
         "date_appointment_missed",
-    ).distinct()
+    )
+
+
+def unmet_on_date(run: Run, report_date: dt.date) -> DataFrame:
+    """Patients whose earliest unmet appointment was due by ``report_date``, in any quarter.
+
+    An appointment is met by a visit after its booking, no earlier than the early-visit grace
+    before its due day.  A later visit meets whatever an earlier one does, so each patient's
+    last visit decides.
+    """
+    last = run.attendance_days(None, report_date).groupBy("person_id").agg(F.max("visit_day").alias("last_visit"))
+    due = run.bookings_due(None, report_date).select("person_id", "booked_on", "due_on").distinct()
+    met = F.coalesce(F.col("last_visit") > F.col("booked_on"), F.col("last_visit").isNotNull()) & (
+        F.col("last_visit") >= F.date_sub("due_on", run.codes.early_grace_days)
+    )
+    unmet = (
+        due.join(last, "person_id", "left")
+        .filter(~F.coalesce(met, F.lit(False)))
+        .groupBy("person_id")
+        .agg(F.min("due_on").alias("missed_date"))
+        .withColumns({"first_overdue_date": F.lit(report_date), "last_overdue_date": F.lit(report_date)})
+    )
+    return _explode_listing(run, attach_site(unmet, run.site_dim()))
 
 
 def overdue_on_date(run: Run, report_date: dt.date) -> DataFrame:
@@ -195,5 +225,11 @@ def prune_unsynced_history(run: Run, days: int | None = None) -> DataFrame:
     n = run.codes.history_days if days is None else days
     return run._memo(
         f"published_history_{n}",
-        lambda: keep_synced(overdue_history(run, n), run.synced()),
+        # Unsynced facilities are dropped while a patient is one row, not one per report date.
+        lambda: _explode_listing(
+            run,
+            keep_synced(
+                overdue_intervals_between(run, run.period.days_before(n), run.period.yesterday), run.synced()
+            ),
+        ),
     )

@@ -25,17 +25,20 @@ import time
 import uuid
 from concurrent.futures import ThreadPoolExecutor
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from carecadence.operators.clinical import attendances
 from carecadence.operators.relational import bounded_broadcast
 from carecadence.plans import cohorts, overdue, summaries
 from carecadence.plans.context import Run
 from carecadence.sources.schemas import SOURCE_SCHEMAS
 from carecadence.sources.store import ReportStore
 
-# The fourteen published tables, in the order the refresh builds them.
+# The fourteen dashboard tables, in the order the refresh builds them.  The full history, with
+# unsynced facilities, is published beside them as overdue_history.
 PUBLISHED = (
     "synced_sites",
     "report_calendar",
@@ -63,11 +66,22 @@ class RefreshStopped(RuntimeError):
 
 
 def input_fingerprint(run: Run) -> str:
-    """A digest of the source files a run reads (file names change when data is rewritten)."""
+    """A digest of the source files a run reads: their names, sizes and times of change.
+
+    Spark reads these from each file's metadata and combines them, so no list of files
+    reaches the driver.  Tables that are not read from files never count as unchanged.
+    """
     h = hashlib.sha256()
     for name in sorted(SOURCE_SCHEMAS):
-        for f in sorted(run.src.table(name).inputFiles()):
-            h.update(f.encode())
+        try:
+            files = run.src.table(name).select(
+                *(F.col(f"_metadata.{c}") for c in ("file_path", "file_size", "file_modification_time"))
+            )
+        except AnalysisException:
+            h.update(uuid.uuid4().bytes)
+            continue
+        known = files.distinct().agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64(*files.columns))).first()
+        h.update(f"{name} {known[0]} {known[1]}\n".encode())
     return h.hexdigest()[:32]
 
 
@@ -99,7 +113,7 @@ def refresh(
 
     def finished(name: str):
         e = existing.get(name)
-        if e and e.as_of == run.period.as_of and e.days == n and e.fingerprint == fingerprint:
+        if e and store.holds(name) and e.as_of == run.period.as_of and e.days == n and e.fingerprint == fingerprint:
             return e
         return None
 
@@ -134,7 +148,13 @@ def refresh(
                 {
                     "booking_rows": lambda: stage("booking_rows", run.booking_rows()),
                     "attendance_days": lambda: stage(
-                        "attendance_days", run.attendance_days(None, None)
+                        "attendance_days",
+                        attendances(
+                            run.src,
+                            run.period.quarter_minus(run.codes.early_grace_days),
+                            run.period.quarter_end,
+                            run.codes,
+                        ),
                     ),
                     "synced_sites": lambda: publish("synced_sites", run.synced),
                     "report_calendar": lambda: publish(
@@ -151,6 +171,9 @@ def refresh(
                             "appointments_due", lambda: cohorts.appointments_due(run)
                         ),
                         "visits": lambda: publish("visits", lambda: cohorts.visits(run)),
+                        f"overdue_history_{n}": lambda: publish(
+                            "overdue_history", lambda: overdue.overdue_history(run, n)
+                        ),
                         f"published_history_{n}": lambda: publish(
                             "prune_unsynced_history",
                             lambda: overdue.prune_unsynced_history(run, n),

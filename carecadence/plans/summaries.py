@@ -8,11 +8,13 @@ partner matching NULL partner.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carecadence.operators.clinical import GEO
-from carecadence.operators.relational import count_labels, live, null_safe_join
+from carecadence.operators.relational import count_labels, day_between, live, null_safe_join
 from carecadence.plans.cohorts import (
     appointments_due,
     missed_appointment_counts,
@@ -89,6 +91,8 @@ def _reason_counts(run: Run) -> DataFrame:
         c = run.codes
         enc = live(run.src.encounters).filter(
             F.col("encounter_type_id").isin(c.incomplete, *c.transfers)
+            # Only events after a missed day of the quarter count.
+            & day_between("visit_date", run.period.quarter_start + dt.timedelta(days=1), None)
         )
         enc_events = enc.groupBy(
             "person_id",

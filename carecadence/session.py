@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,9 +12,9 @@ def shared_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints.
 
     Reads ``spark.checkpoint.dir`` from the session, then the SparkContext's checkpoint
-    folder.  When neither is set, falls back to a folder inside the catalog's warehouse
-    (``spark.sql.warehouse.dir``), which every executor can reach as well, and registers it as
-    the checkpoint folder so later ``checkpoint()`` calls have somewhere to go.
+    folder.  When neither is set, a local session falls back to a folder inside the catalog's
+    warehouse (``spark.sql.warehouse.dir``) and registers it as the checkpoint folder; on a
+    cluster that folder may lie on the driver's own disk, so there it is an error.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
@@ -21,6 +22,8 @@ def shared_root(spark: SparkSession) -> str:
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return current.rstrip("/")
+    if not re.match(r"local(\[|$)", spark.sparkContext.master):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that the driver and all executors share")
     warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
     root = f"{warehouse}/_carecadence"
     spark.sparkContext.setCheckpointDir(f"{root}/checkpoints")
@@ -55,8 +58,11 @@ def materialize(spark: SparkSession, df: DataFrame, purpose: str) -> DataFrame:
     reliable RDD checkpoint computes it a second time to write it) and stores it columnar
     and compressed, so later filters and projections are pushed into the scan and skip row
     groups by their statistics.  The folder is fresh and lives in the shared folder every
-    executor can reach, so a lost executor costs only its unfinished write tasks.
+    executor can reach, so a lost executor costs only its unfinished write tasks.  Lazy
+    results read it later, so it is removed when the application ends.
     """
     path = scratch_path(spark, purpose)
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
     df.write.parquet(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(folder)
     return spark.read.parquet(path)

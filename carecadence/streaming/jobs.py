@@ -26,7 +26,7 @@ from carecadence.config import CODES, Codes
 from carecadence.functions.expressions import calendar_day, status_succeeded
 from carecadence.operators.clinical import GEO, attach_site, site_dimension
 from carecadence.operators.relational import bounded_broadcast, null_safe_join
-from carecadence.sources.reader import Sources
+from carecadence.sources.reader import Sources, check_schema
 from carecadence.sources.schemas import SOURCE_SCHEMAS
 from carecadence.sources.store import ReportStore
 
@@ -36,9 +36,10 @@ def stream_table(spark: SparkSession, location: str, name: str, max_files: int |
 
     A table stored as a folder (``<name>.parquet/part-*.parquet``, the usual layout of a
     replication feed) is streamed from that folder; a table stored as one file is streamed
-    from ``location`` with a file-name filter.
+    from ``location`` with a file-name filter.  A missing or mistyped column is an error.
     """
     path = f"{location.rstrip('/')}/{name}.parquet"
+    check_schema(name, spark.read.parquet(path).schema, SOURCE_SCHEMAS[name])
     reader = spark.readStream.schema(SOURCE_SCHEMAS[name])
     if max_files is not None:
         reader = reader.option("maxFilesPerTrigger", max_files)
@@ -78,9 +79,14 @@ def merge_running(
         if current is None:
             store.publish(table, batch)
             return
-        old = store.read_entry(current)
-        kept = null_safe_join(old, batch.select(*keys), list(keys), "left_anti")
-        store.publish(table, kept.unionByName(batch))
+        # Both uses below read the kept batch, so its stateful stages run once.
+        batch.persist()
+        try:
+            old = store.read_entry(current)
+            kept = null_safe_join(old, batch.select(*keys), list(keys), "left_anti")
+            store.publish(table, kept.unionByName(batch))
+        finally:
+            batch.unpersist()
 
     _run_available(
         aggregated.writeStream.outputMode("update")
@@ -175,14 +181,14 @@ def overdue_alerts(
     """Alerts for patients crossing 14, 28 and 60 days overdue, from arriving rows.
 
     Encounters and appointments are landed once each by their streams (same checkpoints on
-    every run); the overdue list of the report date (the day before ``as_of``) is then
-    evaluated over the landed rows, and one alert is raised per identifier, missed day and
+    every run).  Days overdue count from a patient's earliest unmet appointment by the report
+    date (the day before ``as_of``), whatever quarter it was due in, and one alert is raised per identifier, missed day and
     milestone reached.  Alerts already raised are kept in table ``overdue_alerts`` of the
     store at ``root`` and never raised again, so a rerun adds only new crossings.
     """
     from carecadence.config import Period
     from carecadence.plans.context import Run
-    from carecadence.plans.overdue import overdue_on_date
+    from carecadence.plans.overdue import unmet_on_date
 
     encounters = encounter_landing(spark, location, f"{root}/encounters", f"{root}/_checkpoints/encounters")
     appointments = appointment_landing(
@@ -190,7 +196,7 @@ def overdue_alerts(
     )
     src = Sources(spark, location, {"encounters": encounters, "appointments": appointments})
     period = Period.of(as_of)
-    listed = overdue_on_date(Run(src, period, codes), period.yesterday)
+    listed = unmet_on_date(Run(src, period, codes), period.yesterday)
     keys = ["de_identified_identifier", "facility_name", "district", "partner", "date_appointment_missed", "milestone"]
     crossings = listed.select(
         "*", F.explode(F.array(*[F.lit(m) for m in MILESTONES])).alias("milestone")

@@ -9,6 +9,11 @@ from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
 
 from carecadence import jobs
+from carecadence.config import Period
+from carecadence.plans import models, overdue
+from carecadence.plans.context import Run
+from carecadence.sources.reader import Sources
+from carecadence.sources.schemas import SOURCE_SCHEMAS
 from tests.conftest import scratch_dir
 
 KEYS = ["person_id", "encounter_id", "booked_on", "due_on"]
@@ -47,18 +52,49 @@ def test_segments_cover_each_patient_once(spark, sf_small):
     assert seg.filter(F.col("segment").isNull()).count() == 0
 
 
-def test_alerts_follow_overdue_list_and_are_not_repeated(spark, sf_small):
-    root = os.path.join(scratch_dir(), "alerts")
-    first = jobs.overdue_alert_stream(spark, sf_small, dt.date(2024, 3, 10), root).collect()
-    second = jobs.overdue_alert_stream(spark, sf_small, dt.date(2024, 3, 20), root).collect()
-    listed = jobs.overdue_on_date(spark, sf_small, dt.date(2024, 3, 20), dt.date(2024, 3, 19)).collect()
-    want = {
-        (r.de_identified_identifier, r.facility_name, r.district, r.partner, r.date_appointment_missed, m)
-        for r in listed
-        for m in (14, 28, 60)
-        if r.number_of_days_overdue >= m
+def test_streak_counts_nights_beyond_the_training_window(spark):
+    nights = [dt.datetime(2023, 6, 1, 2) + dt.timedelta(days=i) for i in range(293)]  # up to 2024-03-19
+    logs = [(i, "sync-a", night, "exit 0" if i == 10 else "exit 1") for i, night in enumerate(nights)]
+    logs += [(1000 + i, "sync-b", night, "exit 1" if i % 3 else "exit 0") for i, night in enumerate(nights)]
+    frames = {
+        "sync_sites": [(1, "sync-a"), (2, "sync-b")],
+        "sync_logs": logs,
+        "sites": [(1, "Alpha", 1, "P1"), (2, "Beta", 1, "P1")],
     }
+    run = made_up_run(spark, dt.date(2024, 3, 20), frames)
+    streaks = {r.site_id: r.current_failure_streak for r in models.sync_failure_forecast(run).collect()}
+    assert streaks == {1: 282, 2: 1}
+
+
+def test_unmet_appointments_are_overdue_whatever_the_quarter(spark):
+    day = lambda m, d: dt.datetime(2024, m, d)
+    # Patient 1 never came back; patient 2 came on 1 May; patient 3 came early, before the due day.
+    frames = {
+        "encounters": [(n, n * 100000 + 1, 1, 7, day(2, 1), day(2, 1), 0) for n in (1, 2, 3)]
+        + [(4, 200001, 1, 81, day(5, 1), day(5, 1), 0), (5, 300001, 1, 81, day(3, 1), day(3, 1), 0)],
+        "appointments": [(n, n, day(3, 10), 5373, 0) for n in (1, 2, 3)],
+        "de_identified_identifiers": [(n * 100000 + 1, f"ID{n}", 0) for n in (1, 2, 3)],
+        "sites": [(1, "Alpha", 1, "P1")],
+        "locations": [(1, "North")],
+        "prime_partners": [("P1", "Partner One")],
+    }
+    run = made_up_run(spark, dt.date(2024, 5, 20), frames)
+    for on, days, who in (((3, 24), 14, ["ID1", "ID2"]), ((4, 7), 28, ["ID1", "ID2"]), ((5, 9), 60, ["ID1"])):
+        rows = overdue.unmet_on_date(run, dt.date(2024, *on)).collect()
+        assert sorted((r.de_identified_identifier, r.number_of_days_overdue) for r in rows) == [(w, days) for w in who]
+
+
+def made_up_run(spark, as_of, frames):
+    """A run over rows made up for a test; tables not given are empty."""
+    tables = {name: spark.createDataFrame(frames.get(name, []), schema) for name, schema in SOURCE_SCHEMAS.items()}
+    return Run(Sources(spark, None, tables), Period.of(as_of))
+
+
+def test_alerts_are_raised_past_the_quarter_and_not_repeated(spark, sf_small):
+    root = os.path.join(scratch_dir(), "alerts")
+    first = jobs.overdue_alert_stream(spark, sf_small, dt.date(2024, 3, 20), root).collect()
+    second = jobs.overdue_alert_stream(spark, sf_small, dt.date(2024, 4, 10), root).collect()
     got = [tuple(r)[:6] for r in second]
     assert len(got) == len(set(got))
-    assert want <= set(got)
-    assert {tuple(r)[:6] for r in first} <= set(got)
+    assert {tuple(r)[:6] for r in first} < set(got)
+    assert all(r.days_overdue_when_raised >= r.milestone for r in second)

@@ -4,10 +4,13 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import shutil
 
+import pyarrow.parquet as pq
 import pytest
 
 from carecadence import jobs
+from carecadence.plans import insights
 from carecadence.plans.context import Run
 from carecadence.plans.refresh import PUBLISHED, RefreshStopped, refresh
 from carecadence.sources.store import ReportStore
@@ -41,6 +44,34 @@ def test_refresh_twice_gives_same_tables(spark, sf_small):
     second = bag(jobs.daily_refresh(spark, sf_small, AS_OF, target=target).collect())
     assert first == second
     assert before == {n: bag(store.read(n).collect()) for n in PUBLISHED}
+    # Any Parquet reader finds exactly the current rows in a table's folder.
+    assert before == {n: bag(spark.read.parquet(os.path.join(target, n)).collect()) for n in PUBLISHED}
+    full = spark.read.parquet(os.path.join(target, "overdue_history"))
+    assert bag(full.collect()) == bag(_expected(spark, sf_small, "overdue_history").collect())
+
+
+def test_resume_notices_a_source_rewritten_in_place(spark, sf_small):
+    folder, target = os.path.join(scratch_dir(), "sources"), os.path.join(scratch_dir(), "reports")
+    shutil.copytree(sf_small, folder, copy_function=shutil.copyfile)
+    with pytest.raises(RefreshStopped):
+        refresh(Run.open(spark, folder, AS_OF), target, stop_after=8)
+    path = os.path.join(folder, "appointments.parquet")
+    rows = pq.read_table(path)
+    pq.write_table(rows.slice(0, rows.num_rows // 2), path)
+    spark.catalog.refreshByPath(path)
+    resumed = bag(jobs.resume_refresh(spark, folder, AS_OF, target=target).collect())
+    full = bag(jobs.daily_refresh(spark, folder, AS_OF, target=os.path.join(scratch_dir(), "reports")).collect())
+    assert resumed == full
+
+
+def test_quarantined_rows_are_written_and_left_out(spark, sf_small):
+    target = os.path.join(scratch_dir(), "reports")
+    jobs.daily_refresh(spark, sf_small, AS_OF, target=target, quarantine=True)
+    rows = spark.read.parquet(os.path.join(target, "quarantined_rows"))
+    counted = {(r.table_name, r.reason): r.row_count for r in jobs.quarantine_bad_rows(spark, sf_small).collect()}
+    assert {(r[0], r[1]): r[2] for r in rows.groupBy("table_name", "reason").sum("copies").collect()} == counted
+    clean = insights.clean_sources(Run.open(spark, sf_small, AS_OF))
+    assert insights.quarantined_rows(Run(clean, Run.open(spark, sf_small, AS_OF).period)).filter("reason <> 'orphan_appointment'").count() == 0
 
 
 def test_resume_after_interruption_equals_full_run(spark, sf_small):
