@@ -1,4 +1,4 @@
-"""Generic relational helpers: live rows, day windows, checked broadcasts, keyed counts."""
+"""Generic relational helpers: live rows, day windows, checked broadcasts, as-of maxima."""
 
 from __future__ import annotations
 
@@ -8,8 +8,6 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from carecadence.config import Period
-
 # Largest dimension, in rows, that is shipped whole to every executor.  Facility-sized tables
 # (sites, districts, partners, the synced-site list) stay far below it at any scale; anything
 # larger is left to a shuffle join.
@@ -96,78 +94,6 @@ def union_all(frames: Sequence[DataFrame]) -> DataFrame:
     return out
 
 
-# -- predicates ---------------------------------------------------------------------------
-# Each predicate filters on the raw column, so Spark pushes the comparison into the Parquet
-# scan and skips row groups whose statistics fall outside it.
-
-
-def live_rows(df: DataFrame, flag: str = "voided") -> DataFrame:
-    """Rows whose soft-delete flag is 0; a NULL flag counts as deleted."""
-    return df.filter(F.col(flag) == 0)
-
-
-def with_codes(df: DataFrame, column: str, codes: Iterable) -> DataFrame:
-    """Rows whose ``column`` is one of ``codes`` (a program, type or concept list)."""
-    return df.filter(F.col(column).isin(list(codes)))
-
-
-def project_labelled(
-    df: DataFrame, columns: dict[str, str] | Sequence[str], labels: dict[str, object] | None = None
-) -> DataFrame:
-    """Select columns (a list, or a mapping of source name to output name) and add
-    constant label columns."""
-    pairs = columns.items() if isinstance(columns, dict) else ((c, c) for c in columns)
-    cols = [F.col(src).alias(out) for src, out in pairs]
-    cols += [F.lit(v).alias(k) for k, v in (labels or {}).items()]
-    return df.select(*cols)
-
-
-def quarter_to_date(df: DataFrame, column: str, as_of: dt.date) -> DataFrame:
-    """Rows whose calendar day lies in [first day of the run date's quarter, yesterday]."""
-    p = Period.of(as_of)
-    return df.filter(day_between(column, p.quarter_start, p.yesterday))
-
-
-def within_quarter(df: DataFrame, column: str, as_of: dt.date) -> DataFrame:
-    """Rows whose raw value lies in [quarter start, quarter end] of the run date's quarter.
-
-    The comparison is on the raw timestamp against the two midnights, so days after the run
-    date still count and a time of day on the last day of the quarter does not.
-    """
-    p = Period.of(as_of)
-    return df.filter(F.col(column).between(midnight(p.quarter_start), midnight(p.quarter_end)))
-
-
-def grace_window(df: DataFrame, column: str, as_of: dt.date, days: int) -> DataFrame:
-    """Rows whose calendar day lies in [quarter start − days, quarter start]."""
-    p = Period.of(as_of)
-    return df.filter(day_between(column, p.quarter_minus(days), p.quarter_start))
-
-
-def after_lookback(df: DataFrame, column: str, as_of: dt.date, days: int) -> DataFrame:
-    """Rows whose raw value is strictly after midnight of quarter start − days."""
-    return df.filter(F.col(column) > midnight(Period.of(as_of).quarter_minus(days)))
-
-
-def previous_day(df: DataFrame, column: str, as_of: dt.date) -> DataFrame:
-    """Rows whose calendar day is the day before ``as_of``."""
-    y = Period.of(as_of).yesterday
-    return df.filter(day_between(column, y, y))
-
-
-def status_matches(df: DataFrame, column: str, marker: str) -> DataFrame:
-    """Rows whose ``column`` contains ``marker``, ignoring case (a substring LIKE)."""
-    return df.filter(F.lower(F.col(column)).contains(marker.lower()))
-
-
-# -- joins --------------------------------------------------------------------------------
-
-
-def attach_people(df: DataFrame, people: DataFrame, key: str = "person_id") -> DataFrame:
-    """Left join to the people table, keeping rows of unknown people with NULL attributes."""
-    return df.join(people, key, "left")
-
-
 def flag_exists(df: DataFrame, other: DataFrame, key: str, flag: str) -> DataFrame:
     """Add boolean ``flag``: whether ``key`` occurs in ``other``.
 
@@ -178,55 +104,6 @@ def flag_exists(df: DataFrame, other: DataFrame, key: str, flag: str) -> DataFra
     return df.join(keys, key, "left").withColumn(flag, F.coalesce(F.col(flag), F.lit(False)))
 
 
-def keep_matching(df: DataFrame, other: DataFrame, key: str | Sequence[str]) -> DataFrame:
-    """Rows of ``df`` whose key occurs in ``other`` (an IN subquery); never fans out."""
-    keys = [key] if isinstance(key, str) else list(key)
-    return df.join(other.select(*keys).distinct(), keys, "left_semi")
-
-
-def drop_matching(df: DataFrame, other: DataFrame, key: str, null_aware: bool = False) -> DataFrame:
-    """Rows of ``df`` whose key does not occur in ``other``.
-
-    With ``null_aware`` the result follows SQL ``NOT IN``: a NULL key in ``other`` empties
-    the result, and a row with a NULL key is kept only when ``other`` is empty.  That is a
-    plain anti join plus one scalar subquery (two counts over ``other``), so it keeps a
-    shuffle join for large ``other`` instead of the broadcast-only null-aware anti join.
-    """
-    anti = df.join(other.select(key).where(F.col(key).isNotNull()).distinct(), key, "left_anti")
-    if not null_aware:
-        return anti
-    # One scalar subquery (a single aggregate over ``other``) gives both counts.
-    stats = other.select(
-        F.struct(F.count(F.lit(1)).alias("n"), F.count_if(F.col(key).isNull()).alias("nulls"))
-    ).scalar()
-    return anti.filter((stats["nulls"] == 0) & (F.col(key).isNotNull() | (stats["n"] == 0)))
-
-
-def events_relative_to(
-    anchors: DataFrame,
-    events: DataFrame,
-    key: str,
-    anchor_at: str,
-    event_at: str,
-    direction: str = "after",
-) -> DataFrame:
-    """Pairs of an anchor and an event of the same ``key`` with the event strictly after
-    (or before) the anchor: an equi-join on ``key`` with a residual comparison.
-
-    Give ``anchors`` one row per key (such as a patient's first missed day): each event then
-    meets at most one anchor, so the output is bounded by ``events`` and no group emits all
-    of its pairs.
-    """
-    e = events.withColumnRenamed(key, "__ev_key")
-    if direction == "after":
-        cmp = F.col(event_at) > F.col(anchor_at)
-    elif direction == "before":
-        cmp = F.col(event_at) < F.col(anchor_at)
-    else:
-        raise ValueError("direction must be 'after' or 'before'")
-    return anchors.join(e, (F.col(key) == F.col("__ev_key")) & cmp).drop("__ev_key")
-
-
 def asof_max(
     left: DataFrame, right: DataFrame, key: str, on: str, value: str, out: str | None = None
 ) -> DataFrame:
@@ -266,99 +143,11 @@ def asof_max(
     return left.join(found, [key, on], "left").select(*left.columns, out)
 
 
-def same_day_join(
-    left: DataFrame, right: DataFrame, key: str, left_on: str, right_on: str
-) -> DataFrame:
-    """Left join on ``key`` and the calendar day of two timestamps; may fan out when the
-    right side has several rows on one day."""
-    r = right.withColumnRenamed(key, "__r_key").withColumn("__r_day", F.col(right_on).cast("date"))
-    cond = (F.col(key) == F.col("__r_key")) & (F.col(left_on).cast("date") == F.col("__r_day"))
-    return left.join(r, cond, "left").drop("__r_key", "__r_day")
-
-
-def align_counts(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], null_safe: bool = False
-) -> DataFrame:
-    """Left join of two aggregates on their group columns; with ``null_safe`` a NULL group
-    value matches a NULL."""
-    if null_safe:
-        return null_safe_join(left, right, keys, "left")
-    return left.join(right, list(keys), "left")
-
-
-def scalar_lookup(
-    df: DataFrame, other: DataFrame, keys: Sequence[str], value: str, out: str | None = None
-) -> DataFrame:
-    """A correlated scalar subquery: ``other.value`` for the row of ``other`` with the same
-    keys, NULL when there is none.  ``other`` must be unique on ``keys``."""
-    return df.join(
-        other.select(*keys, F.col(value).alias(out or value)), list(keys), "left"
-    )
-
-
-def correlated_count(
-    df: DataFrame, other: DataFrame, keys: Sequence[str], out: str = "n"
-) -> DataFrame:
-    """A correlated ``count(*)``: rows of ``other`` with the same keys, 0 when none.
-
-    ``other`` is aggregated to one row per key before the join (partial counts run map-side).
-    """
-    counts = other.groupBy(*keys).agg(F.count(F.lit(1)).alias(out))
-    return df.join(counts, list(keys), "left").withColumn(out, F.coalesce(F.col(out), F.lit(0)))
-
-
 def date_spine(spark: SparkSession, start: dt.date, end: dt.date, name: str = "day") -> DataFrame:
     """One row per day in [start, end], generated by ``spark.range``."""
     n = (end - start).days + 1
     return spark.range(max(n, 0)).select(F.date_add(F.lit(start), F.col("id").cast("int")).alias(name))
 
 
-# -- aggregations -------------------------------------------------------------------------
-
-
-def distinct_rows(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    return df.select(*columns).distinct()
-
-
-def count_by(df: DataFrame, keys: Sequence[str], column: str | None = None, out: str = "n") -> DataFrame:
-    """Non-NULL values of ``column`` per group (all rows when ``column`` is None)."""
-    c = F.count(F.lit(1)) if column is None else F.count(F.col(column))
-    return df.groupBy(*keys).agg(c.alias(out))
-
-
-def date_bounds(
-    df: DataFrame, keys: Sequence[str | Column], column: str, first: str = "first", last: str = "last"
-) -> DataFrame:
-    """Earliest and latest ``column`` per group; keys may be columns or expressions."""
-    return df.groupBy(*keys).agg(F.min(column).alias(first), F.max(column).alias(last))
-
-
-def count_by_first_date(
-    df: DataFrame, entity: str, keys: Sequence[str], column: str, out: str = "n"
-) -> DataFrame:
-    """Entities counted on their first ``column`` per group: the first date per entity,
-    then entities per (group, date)."""
-    firsts = df.groupBy(entity, *keys).agg(F.min(column).alias(column))
-    return firsts.groupBy(*keys, column).agg(F.count(F.lit(1)).alias(out))
-
-
-def count_categories(df: DataFrame, keys: Sequence[str], categories: dict[str, Column]) -> DataFrame:
-    """One column per category: rows of the group meeting its condition (0 when none)."""
-    return df.groupBy(*keys).agg(*[F.count_if(cond).alias(name) for name, cond in categories.items()])
-
-
-# -- order, top-k and sets ----------------------------------------------------------------
-
-
-def sort_report(df: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Ascending order with NULLs last on every key."""
-    return df.orderBy(*[F.col(k).asc_nulls_last() for k in keys])
-
-
-def latest_n(df: DataFrame, column: str, n: int) -> DataFrame:
-    """The ``n`` rows with the latest ``column``: a top-k (each task keeps its own ``n``)."""
-    return df.orderBy(F.col(column).desc()).limit(n)
-
-
 def union_distinct(frames: Sequence[DataFrame]) -> DataFrame:
     return union_all(frames).distinct()

@@ -8,10 +8,11 @@ number of rows (a training record, say) reaches each shuffle as a handful of row
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carecadence.operators.clinical import GEO, attach_site, demographics
+from carecadence.operators.relational import asof_max, date_spine, flag_exists
 from carecadence.plans.context import Run
 
 VISIT_COLUMNS = [
@@ -34,12 +35,7 @@ def report_calendar(run: Run) -> DataFrame:
     """The report dates of the run, newest first: [max(Q, T - days), Y]."""
     p = run.period
     first = max(p.quarter_start, p.days_before(run.codes.history_days))
-    n = max((p.yesterday - first).days + 1, 0)
-    return (
-        run.spark.range(n)
-        .select(F.date_sub(F.lit(p.yesterday), F.col("id").cast("int")).alias("selected_date"))
-        .orderBy(F.desc("selected_date"))
-    )
+    return date_spine(run.spark, first, p.yesterday, "selected_date").orderBy(F.desc("selected_date"))
 
 
 def appointments_due(run: Run) -> DataFrame:
@@ -78,14 +74,14 @@ def _with_visit_demographics(df: DataFrame, run: Run) -> DataFrame:
     )
 
 
-def _patients_booked_in_quarter(run: Run) -> DataFrame:
-    """Patients with a booking whose raw due time lies in [Q 00:00, QE 00:00]."""
+def _booked_in_quarter(run: Run) -> DataFrame:
+    """Booking rows whose raw due time lies in [Q 00:00, QE 00:00]."""
     p = run.period
     rows = run.bookings_due(p.quarter_start, p.quarter_end)
     return rows.filter(
         (F.col("due_on") < F.lit(p.quarter_end))
         | (F.col("due_at") == F.lit(p.quarter_end).cast("timestamp_ntz"))
-    ).select("person_id").distinct()
+    )
 
 
 def visits_in_quarter(run: Run) -> DataFrame:
@@ -94,8 +90,7 @@ def visits_in_quarter(run: Run) -> DataFrame:
     def build() -> DataFrame:
         p = run.period
         att = attach_site(run.attendance_days(p.quarter_start, p.yesterday), run.synced_dim())
-        booked = _patients_booked_in_quarter(run).withColumn("__booked", F.lit(True))
-        flagged = att.join(booked, "person_id", "left").select(
+        flagged = flag_exists(att, _booked_in_quarter(run), "person_id", "__booked").select(
             *GEO,
             F.col("visit_day").alias("visit_date"),
             "person_id",
@@ -193,27 +188,8 @@ def unscheduled_visits(run: Run) -> DataFrame:
             .distinct()
             .join(patients, "person_id", "left_semi")
         )
-        per_day = booked.groupBy("person_id", F.col("booked_on").alias("day")).agg(
-            F.max("due_on").alias("__due")
-        )
-        timeline = per_day.select("person_id", "day", "__due", F.lit(None).cast("date").alias("__visit")).unionByName(
-            v.select(
-                "person_id",
-                F.col("visit_date").alias("day"),
-                F.lit(None).cast("date").alias("__due"),
-                F.col("visit_date").alias("__visit"),
-            )
-        )
-        earlier = (
-            Window.partitionBy("person_id")
-            .orderBy(F.unix_date("day"))
-            .rangeBetween(Window.unboundedPreceding, -1)
-        )
-        before = (
-            timeline.withColumn("__before", F.max("__due").over(earlier))
-            .filter(F.col("__visit").isNotNull())
-            .select("person_id", F.col("__visit").alias("visit_date"), "__before")
-        )
+        made = booked.select("person_id", F.col("booked_on").alias("visit_date"), "due_on")
+        before = asof_max(v, made, "person_id", on="visit_date", value="due_on", out="__before")
         same_day = (
             booked.select(
                 "person_id",
@@ -224,8 +200,7 @@ def unscheduled_visits(run: Run) -> DataFrame:
             .withColumn("__booked", F.lit(True))
         )
         return (
-            v.join(before, ["person_id", "visit_date"], "left")
-            .join(same_day, ["person_id", "visit_date"], "left")
+            before.join(same_day, ["person_id", "visit_date"], "left")
             .select(
                 *GEO,
                 "person_id",

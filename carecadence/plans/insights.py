@@ -22,7 +22,7 @@ from carecadence.functions.expressions import (
 )
 from carecadence.operators.clinical import GEO, attach_site, bookings
 from carecadence.operators.components import connected_components
-from carecadence.operators.relational import bounded_broadcast, live, null_safe_join, union_all
+from carecadence.operators.relational import bounded_broadcast, date_spine, live, null_safe_join, union_all
 from carecadence.plans import cohorts, overdue, summaries
 from carecadence.plans.context import Run
 from carecadence.session import materialize
@@ -419,9 +419,7 @@ def retention_trend_backfill(run: Run, start: dt.date, end: dt.date) -> DataFram
         for name, f in zip(names, figures):
             parts.append(f.select(F.lit(day).alias("run_date"), F.lit(name).alias("__metric")))
         day += dt.timedelta(days=1)
-    dates = run.spark.range((end - start).days + 1).select(
-        F.date_add(F.lit(start), F.col("id").cast("int")).alias("run_date")
-    )
+    dates = date_spine(run.spark, start, end, "run_date")
     counts = union_all(parts).groupBy("run_date").agg(
         *[F.count_if(F.col("__metric") == n).alias(n) for n in names]
     )

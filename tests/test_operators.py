@@ -26,53 +26,13 @@ def bag(df, cols=None):
     return Counter(tuple(r) for r in (df.select(*cols) if cols else df).collect())
 
 
-def test_predicates(spark):
-    rows = [
-        (1, 0, 5, "Sync Succeeded", TS(2024, 1, 1, 0, 0)),
-        (2, 1, 5, "failed", TS(2024, 3, 31, 9, 0)),
-        (3, None, 6, None, TS(2024, 3, 31, 0, 0)),
-        (4, 0, 7, "SUCCEEDED", TS(2023, 12, 1, 12, 0)),
-        (5, 0, None, "ok", TS(2024, 3, 19, 23, 59)),
-        (6, 0, 5, "ok", TS(2024, 4, 2, 0, 0)),
-    ]
-    df = spark.createDataFrame(rows, "id int, voided int, code int, status string, at timestamp_ntz")
-    as_of = D(2024, 3, 20)
-
-    def ids(out):
-        return sorted(r[0] for r in out.select("id").collect())
-
-    assert ids(R.live_rows(df)) == [1, 4, 5, 6]
-    assert ids(R.with_codes(df, "code", [5, 7])) == [1, 2, 4, 6]
-    assert ids(R.status_matches(df, "status", "succeeded")) == [1, 4]
-    assert ids(R.quarter_to_date(df, "at", as_of)) == [1, 5]
-    # The raw timestamp is compared with midnight of the last day: 09:00 on it is outside.
-    assert ids(R.within_quarter(df, "at", as_of)) == [1, 3, 5]
-    assert ids(R.grace_window(df, "at", as_of, 31)) == [1, 4]
-    # Quarter start minus 30 days is 2023-12-02; the row of 2023-12-01 is before it.
-    assert ids(R.after_lookback(df, "at", as_of, 30)) == [1, 2, 3, 5, 6]
-    assert ids(R.previous_day(df, "at", as_of)) == [5]
-    out = R.project_labelled(df, {"id": "row_id"}, {"source": "test", "weight": 1})
-    assert out.columns == ["row_id", "source", "weight"]
-    assert out.filter(F.col("row_id") == 1).first()[1:] == ("test", 1)
-
-
 def _keyed(spark, rows):
     return spark.createDataFrame(rows, "k int, v int")
 
 
-def test_semi_anti_and_flag(spark):
+def test_flag_exists(spark):
     left = _keyed(spark, [(1, 10), (2, 20), (None, 30), (3, 40), (3, 41)])
-    other = _keyed(spark, [(1, 0), (1, 0), (4, 0)])
-    with_null = _keyed(spark, [(1, 0), (None, 0)])
-    empty = _keyed(spark, [])
-
-    assert bag(R.keep_matching(left, other, "k"), ["v"]) == Counter([(10,)])
-    assert bag(R.drop_matching(left, other, "k"), ["v"]) == Counter([(20,), (30,), (40,), (41,)])
-    # SQL NOT IN: a NULL on the left is unknown, a NULL on the right empties the result,
-    # and everything passes an empty list.
-    assert bag(R.drop_matching(left, other, "k", null_aware=True), ["v"]) == Counter([(20,), (40,), (41,)])
-    assert R.drop_matching(left, with_null, "k", null_aware=True).count() == 0
-    assert R.drop_matching(left, empty, "k", null_aware=True).count() == 5
+    other = _keyed(spark, [(1, 0), (1, 0), (4, 0), (None, 0)])
     flagged = bag(R.flag_exists(left, other, "k", "seen"), ["v", "seen"])
     assert flagged == Counter([(10, True), (20, False), (30, False), (40, False), (41, False)])
 
@@ -95,73 +55,12 @@ def test_asof_max_matches_brute_force(spark):
     assert got == Counter((k, d, brute(k, d)) for k, d in left)
 
 
-def test_theta_and_day_joins(spark):
-    anchors = spark.createDataFrame([(1, D(2024, 1, 5)), (2, D(2024, 1, 1))], "k int, at date")
-    events = spark.createDataFrame(
-        [(1, D(2024, 1, 4)), (1, D(2024, 1, 5)), (1, D(2024, 1, 6)), (2, D(2024, 1, 2)), (None, D(2024, 1, 9))],
-        "k int, ev date",
-    )
-    assert bag(R.events_relative_to(anchors, events, "k", "at", "ev")) == Counter(
-        [(1, D(2024, 1, 5), D(2024, 1, 6)), (2, D(2024, 1, 1), D(2024, 1, 2))]
-    )
-    assert bag(R.events_relative_to(anchors, events, "k", "at", "ev", "before")) == Counter(
-        [(1, D(2024, 1, 5), D(2024, 1, 4))]
-    )
-    visits = spark.createDataFrame([(1, TS(2024, 1, 5, 8)), (2, TS(2024, 1, 6, 8))], "k int, seen timestamp_ntz")
-    booked = spark.createDataFrame(
-        [(1, TS(2024, 1, 5, 9), "a"), (1, TS(2024, 1, 5, 10), "b"), (2, TS(2024, 1, 7, 0), "c")],
-        "k int, made timestamp_ntz, tag string",
-    )
-    out = R.same_day_join(visits, booked, "k", "seen", "made")
-    assert sorted((r["k"], r["tag"]) for r in out.collect()) == [(1, "a"), (1, "b"), (2, None)]
-
-
-def test_lookups_and_counts(spark):
-    df = spark.createDataFrame([("x", 1), ("y", 2), (None, 3)], "g string, n int")
-    other = spark.createDataFrame([("x", 10), (None, 30)], "g string, m int")
-    assert bag(R.align_counts(df, other, ["g"])) == Counter([("x", 1, 10), ("y", 2, None), (None, 3, None)])
-    assert bag(R.align_counts(df, other, ["g"], null_safe=True)) == Counter(
-        [("x", 1, 10), ("y", 2, None), (None, 3, 30)]
-    )
-    assert bag(R.scalar_lookup(df, other, ["g"], "m", out="found")) == Counter(
-        [("x", 1, 10), ("y", 2, None), (None, 3, None)]
-    )
-    events = spark.createDataFrame([("x",), ("x",), ("z",), (None,)], "g string")
-    assert bag(R.correlated_count(df, events, ["g"], out="events")) == Counter(
-        [("x", 1, 2), ("y", 2, 0), (None, 3, 0)]
-    )
-
-
-def test_aggregations_sets_and_order(spark):
-    rows = [(1, "a", D(2024, 1, 3)), (1, "a", D(2024, 1, 1)), (1, "b", D(2024, 1, 2)),
-            (2, "a", D(2024, 1, 1)), (2, "a", D(2024, 1, 1)), (3, None, None)]
-    df = spark.createDataFrame(rows, "p int, g string, day date")
-    assert R.distinct_rows(df, ["p", "g"]).count() == len({(p, g) for p, g, _ in rows})
-    assert bag(R.count_by(df, ["g"], "day")) == Counter([("a", 4), ("b", 1), (None, 0)])
-    assert bag(R.date_bounds(df, ["p"], "day")) == Counter(
-        [(1, D(2024, 1, 1), D(2024, 1, 3)), (2, D(2024, 1, 1), D(2024, 1, 1)), (3, None, None)]
-    )
-    firsts = Counter()
-    seen = {}
-    for p, g, day in rows:
-        if day is not None and ((p, g) not in seen or day < seen[(p, g)]):
-            seen[(p, g)] = day
-        seen.setdefault((p, g), day)
-    for (p, g), day in seen.items():
-        firsts[(g, day)] += 1
-    assert bag(R.count_by_first_date(df, "p", ["g"], "day")) == Counter(
-        (g, day, n) for (g, day), n in firsts.items()
-    )
-    cats = R.count_categories(df, ["p"], {"is_a": F.col("g") == "a", "dated": F.col("day").isNotNull()})
-    assert bag(cats) == Counter([(1, 2, 3), (2, 2, 2), (3, 0, 0)])
-    assert R.union_distinct([df, df]).count() == len(set(rows))
-    ordered = [r["g"] for r in R.sort_report(df, ["g", "p"]).collect()]
-    assert ordered[-1] is None and ordered[:4] == ["a", "a", "a", "a"]
-    top = R.latest_n(df, "day", 2).collect()
-    assert [r["day"] for r in top] == [D(2024, 1, 3), D(2024, 1, 2)]
+def test_date_spine_and_union(spark):
     spine = [r["day"] for r in R.date_spine(spark, D(2024, 2, 27), D(2024, 3, 1)).collect()]
     assert spine == [D(2024, 2, 27), D(2024, 2, 28), D(2024, 2, 29), D(2024, 3, 1)]
     assert R.date_spine(spark, D(2024, 3, 2), D(2024, 3, 1)).count() == 0
+    df = _keyed(spark, [(1, 10), (1, 10), (None, None)])
+    assert bag(R.union_distinct([df, df])) == Counter([(1, 10), (None, None)])
 
 
 def test_scalar_functions(spark):
