@@ -117,6 +117,9 @@ def asof_max(
     on the same ``on`` so equal times do not count, and the answers are joined back to the
     left rows.  No left row is paired with every earlier right row, and a key's window holds
     at most its distinct ``on`` values, however many rows the key has.
+
+    Known fault: on frames with long plans, answers have come back NULL.  Check results
+    before relying on it.
     """
     out = out or value
     vtype = right.schema[value].dataType
