@@ -3,95 +3,118 @@
 Every source is cut into blocks of documents.  Block number i of a source with weight w is
 released at slot floor(i / w) and due at slot ceil((i + 1) / w); each slot takes the released
 block that is due first.  So at any point of the mix a source has had its weighted share of
-the slots, give or take less than one block.
+the slots, give or take less than one block, however long the mix is.
 
-Weights are fractions of a common denominator, so the schedule repeats after that many slots:
-one round is worked out, and the place of every block follows by arithmetic.  When a source
-runs out, the others go on by their own weights, in a new phase.
+Weights are kept as exact fractions, so nothing adds up over time.  When a source runs out,
+the others go on by their own weights, in a new phase.  The state of the schedule is the
+number of blocks that each source has given.  One pass over the slots notes it at regular
+distances, and the stretches in between are then worked out side by side.
 """
 
 from __future__ import annotations
 
 import heapq
+import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 from fractions import Fraction
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carecadence.llm.ranges import free_name, numbered
 
 BLOCK_DOCS = 16
-#: Slots after which the schedule repeats.
-ROUND_SLOTS = 1_000
+#: Slots that one task works out at a time.
+STRETCH_SLOTS = 100_000
+#: Slots up to which their table is sent to every executor instead of being shuffled.
+BROADCAST_SLOTS = 500_000
 #: Documents of one source that are numbered in one task, about.
 CELL_DOCS = 5_000
 
 
 @dataclass(frozen=True)
-class Phase:
-    """Slots during which the same sources have blocks left."""
+class Stretch:
+    """Slots of one phase, and what each source with blocks left had given before them."""
 
     first_slot: int
-    first_block: dict
-    shares: dict  # slots of a round, by source
-    end_block: dict
-
-
-def round_shares(weights: dict, slots: int) -> dict:
-    """Whole slots of a round for each source, in proportion to its weight, at least one each."""
-    slots = max(slots, len(weights))
-    total = sum(weights.values())
-    exact = {s: Fraction(w) / Fraction(total) * slots for s, w in weights.items()}
-    shares = {s: max(1, int(x)) for s, x in exact.items()}
-    by_rest = sorted(shares, key=lambda s: (shares[s] - exact[s], str(s)))
-    spare = slots - sum(shares.values())
-    for s in by_rest[: max(0, spare)]:
-        shares[s] += 1
-    for _ in range(max(0, -spare)):
-        shares[max(shares, key=lambda s: (shares[s] - exact[s] if shares[s] > 1 else -slots, str(s)))] -= 1
-    return shares
-
-
-def round_slots(shares: dict) -> dict:
-    """The slots of a round that each source gets: earliest due date first among the released."""
-    slots = sum(shares.values())
-    release = lambda s, i: i * slots // shares[s]
-    due = lambda s, i: -(-(i + 1) * slots // shares[s])
-    waiting = [(0, str(s), s, 0) for s in shares]
-    heapq.heapify(waiting)
-    ready: list = []
-    got = {s: [] for s in shares}
-    for slot in range(slots):
-        while waiting and waiting[0][0] <= slot:
-            _, name, s, i = heapq.heappop(waiting)
-            heapq.heappush(ready, (due(s, i), name, s, i))
-        _, name, s, i = heapq.heappop(ready)
-        got[s].append(slot)
-        if i + 1 < shares[s]:
-            heapq.heappush(waiting, (release(s, i + 1), name, s, i + 1))
-    return got
+    slots: int
+    before_phase: dict[int, int]
+    in_phase: dict[int, int]
 
 
-def phases(blocks: dict, weights: dict, round_length: int = ROUND_SLOTS) -> list[Phase]:
-    """The phases of a mix of so many blocks of each source.
+def whole_weights(weights: list) -> list[int]:
+    """Whole numbers in exactly the same proportions."""
+    exact = [Fraction(w) for w in weights]
+    common = math.lcm(*(w.denominator for w in exact))
+    whole = [int(w * common) for w in exact]
+    least = math.gcd(*whole)
+    return [w // least for w in whole]
 
-    A phase lasts until the first source has given its last block; the slots up to there are
-    counted within the repeating round.
-    """
-    left, done, slot, out = {s: n for s, n in blocks.items() if n}, dict.fromkeys(blocks, 0), 0, []
-    while left:
-        shares = round_shares({s: weights[s] for s in left}, round_length)
-        places, length = round_slots(shares), sum(shares.values())
-        last = {s: (n - 1) // shares[s] * length + places[s][(n - 1) % shares[s]] for s, n in left.items()}
-        end = min(last.values()) + 1
-        taken = {s: end // length * shares[s] + sum(p < end % length for p in places[s]) for s in left}
-        out.append(Phase(slot, {s: done[s] for s in left}, shares, {s: done[s] + taken[s] for s in left}))
-        slot += end
-        for s, n in taken.items():
-            done[s] += n
-        left = {s: n - taken[s] for s, n in left.items() if n > taken[s]}
-    return out
+
+def turns(weights: list[int], given: dict[int, int]) -> Iterator[int]:
+    """The source of each slot, from where the sources in ``given`` have had so many blocks."""
+    total, slot = sum(weights[s] for s in given), sum(given.values())
+    waiting = [(i * total // weights[s], s, i) for s, i in given.items()]
+    heapq.heapify(waiting)
+    ready: list = []
+    while True:
+        while waiting and waiting[0][0] <= slot:
+            _, s, i = heapq.heappop(waiting)
+            heapq.heappush(ready, (-(-(i + 1) * total // weights[s]), s, i))
+        _, s, i = heapq.heappop(ready)
+        yield s
+        slot += 1
+        heapq.heappush(waiting, ((i + 1) * total // weights[s], s, i + 1))
+
+
+def stretches(blocks: list[int], weights: list[int], length: int = STRETCH_SLOTS) -> tuple[list[Stretch], list[int]]:
+    """The stretches of a mix of so many blocks of each source, and the slot of each last block."""
+    done, last, slot, out = [0] * len(blocks), [0] * len(blocks), 0, []
+    left = [s for s, n in enumerate(blocks) if n]
+    while len(left) > 1:
+        before, given = {s: done[s] for s in left}, dict.fromkeys(left, 0)
+        start, noted = slot, dict(given)
+        for s in turns(weights, given):
+            slot += 1
+            given[s] += 1
+            ended = before[s] + given[s] == blocks[s]
+            if ended or slot - start == length:
+                out.append(Stretch(start, slot - start, before, noted))
+                start, noted = slot, dict(given)
+            if ended:
+                break
+        last[s] = slot - 1
+        for other, n in given.items():
+            done[other] += n
+        left.remove(s)
+    for s in left:  # the last source takes all slots that remain
+        for i in range(done[s], blocks[s], length):
+            out.append(Stretch(slot + i - done[s], min(length, blocks[s] - i), {s: i}, {s: 0}))
+        last[s] = slot + blocks[s] - done[s] - 1
+    return out, last
+
+
+def slot_table(spark: SparkSession, plan: list[Stretch], weights: list[int]) -> DataFrame:
+    """The source (by number) and block of every slot."""
+    rows = [(p.first_slot, p.slots, p.before_phase, p.in_phase) for p in plan]
+    schema = "first_slot long, slots long, before_phase map<int,long>, in_phase map<int,long>"
+
+    def work_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in range(batch.num_rows):
+                first, slots, before, given = (batch[i][row].as_py() for i in range(4))
+                given, before = dict(given), dict(before)
+                sources, numbers = [], []
+                for _, s in zip(range(slots), turns(weights, dict(given))):
+                    sources.append(s)
+                    numbers.append(before[s] + given[s])
+                    given[s] += 1
+                columns = [pa.array(sources, pa.int32()), pa.array(numbers, pa.int64()), pa.array(range(first, first + slots), pa.int64())]
+                yield pa.RecordBatch.from_arrays(columns, ["turn", "block", "slot"])
+
+    return spark.createDataFrame(rows, schema).mapInArrow(work_out, "turn int, block long, slot long")
 
 
 def mix_sources(
@@ -109,53 +132,39 @@ def mix_sources(
     size, so that small sources are met early and often.  A source without a weight, like the
     null source, gets the smallest given one.  Every row stays, once: weights decide the
     order, not the amount.  Within a source, documents are in a pseudo-random order.  The
-    driver holds a few numbers per source.  Input columns of the added names are replaced.
+    driver counts through the slots once, and holds a few numbers per source and stretch.
+    Input columns of the added names are replaced.
     """
     docs = docs.drop(*(c for c in docs.columns if c.lower() in ("block", "slot", "position")))
     sizes = {s: n for s, n in docs.groupBy(source).count().collect()}
     if not sizes:
         return docs.selectExpr("*", "0L AS block", "0L AS slot", "0L AS position")
-    blocks = {s: -(-n // block_docs) for s, n in sizes.items()}
+    sources = sorted(sizes, key=lambda s: (s is None, str(s)))
+    blocks = [-(-sizes[s] // block_docs) for s in sources]
     given = {s: w for s, w in (weights or {}).items() if w > 0}
-    share = {s: given.get(s, min(given.values())) if given else n**0.5 for s, n in sizes.items()}
+    share = whole_weights([given.get(s, min(given.values())) if given else sizes[s] ** 0.5 for s in sources])
+    plan, last = stretches(blocks, share)
 
     cell, number, order = (free_name(docs, n) for n in ("cell", "number", "order"))
     cells = 1 + max(sizes.values()) // CELL_DOCS
     dealt = docs.withColumn(order, F.xxhash64(doc_id)).withColumn(cell, F.pmod(order, F.lit(cells)))
     placed = numbered(dealt, [source], cell, [order, doc_id], number).drop(cell, order)
-    placed = placed.withColumn("block", F.expr(f"{number} div {block_docs}"))
 
-    rows = []
-    for phase in phases(blocks, share):
-        length, places = sum(phase.shares.values()), round_slots(phase.shares)
-        for s, n in phase.shares.items():
-            if phase.end_block[s] > phase.first_block[s]:
-                rows.append((s, phase.first_block[s], phase.end_block[s], phase.first_slot, n, length, places[s]))
+    of, block = free_name(placed, "of"), free_name(placed, "of_block")
     kind = docs.schema[source].dataType.simpleString()
-    names = [free_name(docs, n) for n in ("of", "from_block", "to_block", "from_slot", "share", "length", "places")]
-    table = spark.createDataFrame(rows, ", ".join(f"`{n}` {t}" for n, t in zip(names, [kind, *["bigint"] * 5, "array<int>"])))
-    of, first, end, from_slot, n, length, places = (F.col(f"`{x}`") for x in names)
-    within = (F.col("block") >= first) & (F.col("block") < end)
-    placed = placed.join(F.broadcast(table), F.col(source).eqNullSafe(of) & within)
-    index = F.col("block") - first
-    slot = from_slot + F.floor(index / n) * length + F.get(places, F.pmod(index, n).cast("int"))
-    placed = placed.withColumn("slot", slot.cast("long")).drop(*names)
+    names = spark.createDataFrame(list(enumerate(sources)), f"turn int, `{of}` {kind}")
+    table = slot_table(spark, plan, share).withColumnRenamed("block", block).join(F.broadcast(names), "turn").drop("turn")
+    if sum(blocks) <= BROADCAST_SLOTS:
+        table = F.broadcast(table)
+    placed = placed.withColumn("block", F.expr(f"{number} div {block_docs}"))
+    placed = placed.join(table, F.col(source).eqNullSafe(F.col(of)) & (F.col("block") == F.col(block))).drop(of, block)
     # Only the last block of a source can be short; later documents move up by what it lacks.
-    short = [(t, block_docs - sizes[s] % block_docs) for s, t in _last_slots(rows).items() if sizes[s] % block_docs]
+    short = [(t, -sizes[s] % block_docs) for s, t in zip(sources, last) if sizes[s] % block_docs]
     missing = sum((F.when(F.col("slot") > t, F.lit(n)).otherwise(F.lit(0)) for t, n in short), F.lit(0))
     position = F.col("slot") * block_docs + F.pmod(F.col(number), F.lit(block_docs)) - missing
     return placed.withColumn("position", position.cast("long")).drop(number)
 
 
-def _last_slots(rows: list[tuple]) -> dict:
-    """The slot of each source's last block."""
-    last = {}
-    for s, first, end, from_slot, n, length, places in rows:
-        index = end - 1 - first
-        last[s] = from_slot + index // n * length + places[index % n]
-    return last
-
-
 def in_mixed_order(mixed: DataFrame) -> DataFrame:
     """The rows in order of position, over as many partitions as Spark is set to."""
     return mixed.repartitionByRange("position").sortWithinPartitions("position")

@@ -8,7 +8,8 @@ from __future__ import annotations
 import random
 import re
 from collections import Counter, defaultdict
-from itertools import pairwise, product
+from fractions import Fraction
+from itertools import islice, pairwise, product
 
 import pytest
 from pyspark.sql import functions as F
@@ -143,14 +144,28 @@ def test_escapes_are_undone():
 
 
 # -- mixing ------------------------------------------------------------------------------
-def test_every_source_keeps_to_its_share():
-    shares = mixing.round_shares({"a": 5, "b": 3.3, "c": 1, None: 0.001}, 100)
-    assert sum(shares.values()) == 100 and min(shares.values()) == 1
-    slots = mixing.round_slots(shares)
-    assert sorted(x for s in slots.values() for x in s) == list(range(100))
-    for source, places in slots.items():
-        for t in range(101):
-            assert abs(sum(p < t for p in places) - shares[source] * t / 100) < 1
+@pytest.mark.parametrize("weights", [[5, 3.3, 1, 0.001], [0.5] + [0.5 / 19] * 19, [1 / 3, 0.0001, 0.6], [1 + i % 7 for i in range(1_500)]])
+def test_every_source_keeps_to_its_share(weights):
+    whole, slots = mixing.whole_weights(weights), 30_000
+    shares = [Fraction(w) / sum(map(Fraction, weights)) for w in weights]
+    had = [0] * len(weights)
+    for t, s in enumerate(islice(mixing.turns(whole, dict.fromkeys(range(len(weights)), 0)), slots)):
+        assert abs(had[s] - shares[s] * t) < 1
+        had[s] += 1
+        assert abs(had[s] - shares[s] * (t + 1)) < 1
+    assert all(abs(n - share * slots) < 1 for n, share in zip(had, shares))
+
+
+def test_stretches_continue_the_schedule(spark):
+    blocks, weights = [700, 40, 0, 333], mixing.whole_weights([0.5, 0.013, 1, 0.3])
+    slots = lambda length: sorted(
+        (r.slot, r.turn, r.block) for r in mixing.slot_table(spark, mixing.stretches(blocks, weights, length)[0], weights).collect()
+    )
+    short = slots(37)
+    assert short == slots(10_000)
+    assert [r[0] for r in short] == list(range(sum(blocks)))
+    assert sorted(r[1:] for r in short) == [(s, i) for s, n in enumerate(blocks) for i in range(n)]
+    assert mixing.stretches(blocks, weights, 37)[1] == [max((r[0] for r in short if r[1] == s), default=0) for s in range(4)]
 
 
 def test_mix_holds_every_document_once(spark):
