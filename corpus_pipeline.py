@@ -36,14 +36,19 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) ->
 
 
 def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """All documents, in an order that mixes the sources to their weights."""
-    return mixing.in_mixed_order(mixing.mix_sources(spark, docs)).select(docs.columns)
+    """All documents, with their position in an order that mixes the sources to their weights."""
+    kept = [c for c in docs.columns if c.lower() != "position"]
+    return mixing.mix_sources(spark, docs).select(*kept, "position")
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents with their packed token ids and number of tokens."""
+    """Documents in order of position, with their packed token ids and number of tokens.
+
+    Files are not read back in the order they were written in, so the rows are sorted here, and
+    position stays for readers of the result.
+    """
     ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
-    encoded = docs.withColumn("token_ids", byte_bpe.encode(spark, "text", ranks))
+    encoded = mixing.in_mixed_order(docs).withColumn("token_ids", byte_bpe.encode(spark, "text", ranks))
     return encoded.withColumn("n_tokens", byte_bpe.token_count("token_ids"))
 
 
