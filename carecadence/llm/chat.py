@@ -5,7 +5,8 @@ pass over them writes the tree depth first: a turn that the conversation before
 is not written again.  Each written turn has the position its first character would have in a
 plain transcript, and the intervals of the pack that it may attend to, which are the turns it
 follows.  A pack is closed at a set size, so the number of conversations that begin alike
-doesn't matter; the next pack writes their beginning once more.
+doesn't matter; the next pack writes their beginning once more.  What all conversations of a
+pack begin with doesn't count towards that size, so that a long beginning is shared too.
 
 Positions, intervals and loss spans count characters (code points) of the pack's text.
 """
@@ -20,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: Size at which a pack is closed.
+#: Size at which a pack is closed, without the beginning that all its conversations share.
 PACK_CHARS = 100_000
 
 TURN, SAYS, END = "<|turn|>", "<|says|>", "<|end|>"
@@ -60,10 +61,23 @@ class Pack:
     conversations: list[dict] = field(default_factory=list)
     path: list[tuple[tuple, int]] = field(default_factory=list)  # turns and numbers of the last conversation
 
-    def add(self, conv_id: object, turns: list[tuple[str, str]]) -> None:
+    common: int | None = None  # turns that all conversations begin with, which are the first of the pack
+
+    def _shared(self, turns: list[tuple[str, str]]) -> int:
+        """How many turns the last conversation begins with too."""
         shared = 0
         while shared < min(len(turns), len(self.path)) and self.path[shared][0] == turns[shared]:
             shared += 1
+        return shared
+
+    def size_beside(self, turns: list[tuple[str, str]]) -> int:
+        """Size of the pack without what it would share with one more conversation."""
+        common = min(self.common or 0, self._shared(turns))
+        return self.size - (self.turns[common - 1]["end"] if common else 0)
+
+    def add(self, conv_id: object, turns: list[tuple[str, str]]) -> None:
+        shared = self._shared(turns)
+        self.common = len(turns) if self.common is None else min(self.common, shared)
         del self.path[shared:]
         for turn in turns[shared:]:
             self.path.append((turn, self._write(turn)))
@@ -113,11 +127,11 @@ def format_conversations(turns: DataFrame, pack_chars: int = PACK_CHARS) -> Data
             nonlocal arrow
             arrow = arrow or _arrow_schema(batch.schema.field("conv_id").type)
             for row in range(batch.num_rows):
-                said = batch["said"][row].as_py()
-                pack.add(batch["conv_id"][row].as_py(), [(t["role"], t["text"]) for t in said])
-                if pack.size >= pack_chars:
+                said = [(t["role"], t["text"]) for t in batch["said"][row].as_py()]
+                if pack.conversations and pack.size_beside(said) >= pack_chars:
                     yield pa.RecordBatch.from_pylist([pack.row()], arrow)
                     pack = Pack()
+                pack.add(batch["conv_id"][row].as_py(), said)
         if pack.conversations:
             yield pa.RecordBatch.from_pylist([pack.row()], arrow)
 

@@ -134,6 +134,14 @@ def test_shared_turns_are_written_once():
     assert second["attends"] == [{"start": 0, "end": pack.turns[1]["end"]}]
 
 
+def test_long_beginning_is_written_once(spark):
+    rows = [(i, 0, "system", "x" * 3_000) for i in range(40)] + [(i, 1, "user", f"question {i}") for i in range(40)]
+    turns = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string").coalesce(1)
+    packs = chat.format_conversations(turns, 2_000).collect()
+    assert sum(len(p.conversations) for p in packs) == 40
+    assert sum(p.text.count("x" * 3_000) for p in packs) == len(packs) <= 16
+
+
 def test_escapes_are_undone():
     pick = random.Random(9)
     for _ in range(3_000):
