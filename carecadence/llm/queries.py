@@ -11,7 +11,19 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carecadence.llm import byte_bpe, chat, hilbert, mixing, repetition, simhash, substring_dedup, toxicity, url_filter
+from carecadence.llm import (
+    byte_bpe,
+    chat,
+    collocations,
+    hilbert,
+    mixing,
+    packing,
+    repetition,
+    simhash,
+    substring_dedup,
+    toxicity,
+    url_filter,
+)
 from carecadence.llm.url_filter import Rule
 
 #: Which addresses are wanted and which are not, whatever the language models say.
@@ -23,6 +35,11 @@ URL_RULES = [
     Rule("net/fr/", allow=False),
 ]
 
+#: The id that closes every packed document.
+END_ID = 2
+#: Collocations listed per language.
+LISTED_PHRASES = 2000
+
 SHARDS = 16
 #: Columns that readers of the shards filter on.
 SHARD_AXES = ["lang", "source", "n_chars", "doc_id"]
@@ -139,3 +156,22 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
         "score",
         (F.col("score") >= toxicity.TOXIC_SCORE).cast("int").alias("predicted"),
     )
+
+
+def packed_documents(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """The training sequence of each piece of a document, and its place there.
+
+    ``tokenizer_dir`` holds the rank file; it defaults to the environment's TOKENIZER_DIR.
+    """
+    ranks = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    return packing.pack(spark, docs, ranks, END_ID).select(
+        "doc_id", "piece", "start", "length", F.crc32("token_ids").alias("ids_crc32"), "sequence_id", "offset"
+    )
+
+
+def top_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The phrases of each language whose words belong together most."""
+    found = collocations.collocations(spark, _table(spark, folder, "documents").select("doc_id", "lang", "text"))
+    ranked = collocations.best_of_each_language(found, LISTED_PHRASES)
+    return ranked.select("lang", F.col("rank").cast("long").alias("rank"), "phrase", "a", "l", "r", "n", "score")
