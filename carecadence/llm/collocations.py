@@ -216,19 +216,24 @@ def frequent_phrases(
         frequent = summary.at_least(least)
         found = [np.intersect1d(_unpack(packed), frequent, assume_unique=True) for packed in hashes]
         filled = [i for i, keys in enumerate(found) if len(keys)]
-        return pa.table({"chunk": rows["chunk"].take(filled), "hashes": pa.array([_pack(found[i]) for i in filled], pa.binary())})
+        return pa.table({"chunk": rows["chunk"].take(pa.array(filled, pa.int64())), "hashes": pa.array([_pack(found[i]) for i in filled], pa.binary())})
 
     def count(rows: pa.Table, answers: pa.Table) -> pa.Table:
         """The exact counts of this chunk's phrases that may be frequent, and of its words."""
         chosen = np.sort(np.concatenate([np.zeros(0, np.uint64), *map(_unpack, answers["hashes"].to_pylist())]))
         languages = rows["language"].combine_chunks().dictionary_encode().dictionary
         counted, total = [], np.zeros(len(languages), np.int64)
+        # A small table rules most other hashes out before the search.
+        low = np.uint64((1 << 22) - 1)
+        known = np.zeros(1 << 22, dtype=bool)
+        known[chosen & low] = True
         for found in _phrases(rows, longest):
             total += np.bincount(found.language[found.size == 1], minlength=len(languages))
             if not len(chosen):
                 continue
-            at = np.minimum(np.searchsorted(chosen, found.hashes), len(chosen) - 1)
-            hits = np.flatnonzero(chosen[at] == found.hashes)
+            hits = np.flatnonzero(known[found.hashes & low])
+            at = np.minimum(np.searchsorted(chosen, found.hashes[hits]), len(chosen) - 1)
+            hits = hits[chosen[at] == found.hashes[hits]]
             spelled = pa.table({"language": found.language[hits], "phrase": found.spelled(hits), "size": found.size[hits]})
             counted.append(spelled.group_by(["language", "phrase", "size"]).aggregate([([], "count_all")]))
         words = {"language": np.arange(len(total)), "phrase": [""] * len(total), "size": np.zeros(len(total), int), "count_all": total}

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType
 
 from carecadence.llm.ranges import free_name
-from carecadence.operators.relational import null_safe_join
+from carecadence.operators.relational import bounded_broadcast, null_safe_join
 from carecadence.session import materialize
 
 FANOUT = 8
@@ -171,5 +171,5 @@ def build_manifest(spark: SparkSession, rows: DataFrame, leaf: str = "leaf", gro
     trees = materialize(spark, _trees(spark, rows, leaf, group, [order], "subroot", lower), "group-trees")
     tops = trees.select(group, "subroot").distinct().withColumn("all", F.lit(0))
     tops = _trees(spark, tops, "subroot", "all", [group], "root", "upper_proof").drop("all", "subroot")
-    joined = null_safe_join(trees, tops, [group], "inner")
+    joined = null_safe_join(trees, bounded_broadcast(tops), [group], "inner")
     return joined.withColumn("proof", F.concat(lower, "upper_proof")).select(*rows.columns, *RESULTS)

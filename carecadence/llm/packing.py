@@ -23,6 +23,7 @@ from pyspark.sql.types import BinaryType, IntegerType, LongType, StructField, St
 
 from carecadence.llm.byte_bpe import SPLIT_PATTERN
 from carecadence.llm.ranges import free_name
+from carecadence.operators.relational import bounded_broadcast
 from carecadence.session import materialize
 
 SEQUENCE_TOKENS = 1024
@@ -250,7 +251,8 @@ def pack(
         sequence, offset = sequences[at] + inside // each[at], offsets[at] + inside % each[at] * length
         return pa.StructArray.from_arrays([pa.array(sequence), pa.array(offset)], ["sequence_id", "offset"])
 
-    placed = pieces.join(before.withColumnRenamed("n", free_name(pieces, "earlier")), ["length", task])
+    before = before.withColumnRenamed("n", free_name(pieces, "earlier"))
+    placed = pieces.join(bounded_broadcast(before), ["length", task])
     numbered = F.col(placed.columns[-1]) + F.col(number)
     place_name = free_name(placed, "place")
     placed = placed.withColumn(place_name, place("length", numbered))
