@@ -173,12 +173,12 @@ def _target(spark: SparkSession, target: str | None, purpose: str) -> str:
 def daily_refresh(
     spark: SparkSession,
     source_dir: str,
-    as_of: DateLike | None = None,
+    as_of: DateLike = DEFAULT_AS_OF,
     days: int = 30,
     target: str | None = None,
     quarantine: bool = False,
 ) -> DataFrame:
-    """Rebuild the fourteen reporting tables for ``as_of`` (default: today) into the store
+    """Rebuild the fourteen reporting tables for ``as_of`` into the store
     at ``target`` (default: ``reports`` under the shared folder) and return their sizes.
 
     With ``quarantine``, bad source rows are first written to table ``quarantined_rows`` there
@@ -187,7 +187,7 @@ def daily_refresh(
     from carecadence.plans import insights
     from carecadence.plans.refresh import refresh
 
-    run = _run(spark, source_dir, dt.date.today() if as_of is None else as_of)
+    run = _run(spark, source_dir, as_of)
     root = _target(spark, target, "reports")
     if quarantine:
         insights.quarantine(run, root)
@@ -198,7 +198,7 @@ def daily_refresh(
 def resume_refresh(
     spark: SparkSession,
     source_dir: str,
-    as_of: DateLike | None = None,
+    as_of: DateLike = DEFAULT_AS_OF,
     days: int = 30,
     target: str | None = None,
 ) -> DataFrame:
@@ -206,8 +206,7 @@ def resume_refresh(
     depth and input files are kept, the rest are rebuilt."""
     from carecadence.plans.refresh import refresh
 
-    day = dt.date.today() if as_of is None else as_of
-    return refresh(_run(spark, source_dir, day), _target(spark, target, "reports"), days, reuse=True)
+    return refresh(_run(spark, source_dir, as_of), _target(spark, target, "reports"), days, reuse=True)
 
 
 def copy_synced_sites(
@@ -411,6 +410,44 @@ def overdue_review_sample(
     return insights.overdue_review_sample(_run(spark, source_dir, as_of), fraction, seed)
 
 
+# -- patients in care over time -------------------------------------------------------------
+def treatment_cohort_flow(spark: SparkSession, source_dir: str, as_of: DateLike = "2024-10-01") -> DataFrame:
+    from carecadence.plans import retention
+
+    return retention.treatment_cohort_flow(_run(spark, source_dir, as_of))
+
+
+def retention_cohorts(spark: SparkSession, source_dir: str, as_of: DateLike = "2024-10-01") -> DataFrame:
+    from carecadence.plans import retention
+
+    return retention.retention_cohorts(_run(spark, source_dir, as_of))
+
+
+def return_after_missing(spark: SparkSession, source_dir: str, as_of: DateLike = "2024-10-01") -> DataFrame:
+    from carecadence.plans import retention
+
+    return retention.return_after_missing(_run(spark, source_dir, as_of))
+
+
+def tracing_worklist(
+    spark: SparkSession, source_dir: str, as_of: DateLike = DEFAULT_AS_OF, target: str | None = None
+) -> DataFrame:
+    """Missed patients and what became of them, published as table ``tracing_worklist`` of the
+    store at ``target``; returns the rows now current there."""
+    from carecadence.plans import tracing
+    from carecadence.sources.store import ReportStore, replace_table
+
+    run = _run(spark, source_dir, as_of)
+    store = ReportStore(spark, _target(spark, target, "reports"))
+    return replace_table(store, "tracing_worklist", tracing.tracing_worklist(run), run.period.as_of)
+
+
+def clinic_load_forecast(spark: SparkSession, source_dir: str, as_of: DateLike = "2024-07-01") -> DataFrame:
+    from carecadence.plans import forecast
+
+    return forecast.clinic_load_forecast(_run(spark, source_dir, as_of))
+
+
 # -- streaming ----------------------------------------------------------------------------
 def _stream_paths(spark: SparkSession, target: str | None, purpose: str) -> tuple[str, str]:
     root = _target(spark, target, purpose)

@@ -104,46 +104,43 @@ def flag_exists(df: DataFrame, other: DataFrame, key: str, flag: str) -> DataFra
     return df.join(keys, key, "left").withColumn(flag, F.coalesce(F.col(flag), F.lit(False)))
 
 
-def asof_max(
-    left: DataFrame, right: DataFrame, key: str, on: str, value: str, out: str | None = None
-) -> DataFrame:
-    """For each row of ``left``, the largest ``value`` among rows of ``right`` with the same
-    ``key`` and ``on`` strictly earlier; NULL when there is none (or when the row's key or
-    ``on`` is NULL, as an equality on NULL never matches).
-
-    Both sides are first reduced to distinct (key, on): the right side to its maximum per
-    (key, on), the left side to the (key, on) pairs it asks about.  These are stacked and one
-    running maximum per key is taken in ``on`` order, with questions sorted ahead of answers
-    on the same ``on`` so equal times do not count, and the answers are joined back to the
-    left rows.  No left row is paired with every earlier right row, and a key's window holds
-    at most its distinct ``on`` values, however many rows the key has.
-
-    Known fault: on frames with long plans, answers have come back NULL.  Check results
-    before relying on it.
+def _asof(left: DataFrame, right: DataFrame, key: str, on: str, value: str, out: str, later: bool) -> DataFrame:
+    """``left`` with the smallest later or the largest earlier ``value`` of the same ``key``.
+
+    Both sides are stacked and reduced to one row per (key, on) before a running minimum or
+    maximum goes over them, and its answers are joined back to the left rows.  So no left row is
+    paired with every right row of its key, and a key's window holds at most its distinct ``on``
+    values, however many rows the key has.
+
+    The stacked rows have column names of their own.  With those of the left side, Spark could
+    take an exchange of the stack for one of the left rows in long plans, and reuse the wrong one.
     """
-    out = out or value
-    vtype = right.schema[value].dataType
-    answers = (
-        right.where(F.col(key).isNotNull() & F.col(on).isNotNull())
-        .groupBy(key, on)
-        .agg(F.max(value).alias("__v"))
-        .withColumn("__side", F.lit(1))
-    )
-    questions = (
-        left.select(key, on)
-        .where(F.col(key).isNotNull() & F.col(on).isNotNull())
-        .distinct()
-        .withColumn("__v", F.lit(None).cast(vtype))
-        .withColumn("__side", F.lit(0))
-    )
-    w = Window.partitionBy(key).orderBy(on, "__side").rowsBetween(Window.unboundedPreceding, -1)
-    found = (
-        questions.unionByName(answers)
-        .withColumn(out, F.max("__v").over(w))
-        .filter(F.col("__side") == 0)
-        .select(key, on, out)
+    nothing = F.lit(None).cast(right.schema[value].dataType)
+    asked = left.select(F.col(key).alias("__key"), F.col(on).alias("__on"), nothing.alias("__value"))
+    known = right.select(F.col(key).alias("__key"), F.col(on).alias("__on"), F.col(value).alias("__value"))
+    best = F.min if later else F.max
+    moments = (
+        asked.union(known)
+        .filter(F.col("__key").isNotNull() & F.col("__on").isNotNull())
+        .groupBy("__key", "__on")
+        .agg(best("__value").alias("__value"))
     )
-    return left.join(found, [key, on], "left").select(*left.columns, out)
+    order = F.desc("__on") if later else F.asc("__on")
+    before = Window.partitionBy("__key").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    found = moments.select("__key", "__on", best("__value").over(before).alias(out))
+    return left.join(found, (F.col(key) == F.col("__key")) & (F.col(on) == F.col("__on")), "left").select(*left.columns, out)
+
+
+def asof_max(left: DataFrame, right: DataFrame, key: str, on: str, value: str, out: str | None = None) -> DataFrame:
+    """For each row of ``left``, the largest ``value`` among rows of ``right`` with the same
+    ``key`` and ``on`` strictly earlier; NULL when there is none, or when the row's key or
+    ``on`` is NULL."""
+    return _asof(left, right, key, on, value, out or value, later=False)
+
+
+def asof_min(left: DataFrame, right: DataFrame, key: str, on: str, value: str, out: str | None = None) -> DataFrame:
+    """Like :func:`asof_max`, but the smallest ``value`` among rows with ``on`` strictly later."""
+    return _asof(left, right, key, on, value, out or value, later=True)
 
 
 def date_spine(spark: SparkSession, start: dt.date, end: dt.date, name: str = "day") -> DataFrame:

@@ -8,11 +8,11 @@ number of rows (a training record, say) reaches each shuffle as a handful of row
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carecadence.operators.clinical import GEO, attach_site, demographics
-from carecadence.operators.relational import date_spine, flag_exists
+from carecadence.operators.relational import asof_max, date_spine, flag_exists
 from carecadence.plans.context import Run
 
 VISIT_COLUMNS = [
@@ -171,9 +171,7 @@ def unscheduled_visits(run: Run) -> DataFrame:
     on the visit day.
 
     *Before* is the largest due day among all bookings made strictly before the visit day.
-    It is found with a running maximum over the patient's booking days (bookings first
-    reduced to one row per patient and booking day), not by pairing every visit with every
-    earlier booking.
+    It is found with an as-of join, not by pairing every visit with every earlier booking.
     """
 
     def build() -> DataFrame:
@@ -188,26 +186,8 @@ def unscheduled_visits(run: Run) -> DataFrame:
             .distinct()
             .join(patients, "person_id", "left_semi")
         )
-        per_day = booked.groupBy("person_id", F.col("booked_on").alias("day")).agg(
-            F.max("due_on").alias("__due")
-        )
-        timeline = per_day.select("person_id", "day", "__due", F.lit(None).cast("date").alias("__visit")).unionByName(
-            v.select(
-                "person_id",
-                F.col("visit_date").alias("day"),
-                F.lit(None).cast("date").alias("__due"),
-                F.col("visit_date").alias("__visit"),
-            )
-        )
-        earlier = (
-            Window.partitionBy("person_id")
-            .orderBy(F.unix_date("day"))
-            .rangeBetween(Window.unboundedPreceding, -1)
-        )
-        before = (
-            timeline.withColumn("__before", F.max("__due").over(earlier))
-            .filter(F.col("__visit").isNotNull())
-            .select("person_id", F.col("__visit").alias("visit_date"), "__before")
+        before = asof_max(
+            v.withColumn("booked_on", F.col("visit_date")), booked, "person_id", "booked_on", "due_on", "__before"
         )
         same_day = (
             booked.select(
@@ -219,8 +199,7 @@ def unscheduled_visits(run: Run) -> DataFrame:
             .withColumn("__booked", F.lit(True))
         )
         return (
-            v.join(before, ["person_id", "visit_date"], "left")
-            .join(same_day, ["person_id", "visit_date"], "left")
+            before.join(same_day, ["person_id", "visit_date"], "left")
             .select(
                 *GEO,
                 "person_id",

@@ -22,7 +22,7 @@ from carecadence.functions.expressions import (
 )
 from carecadence.operators.clinical import GEO, attach_site, bookings
 from carecadence.operators.components import connected_components
-from carecadence.operators.relational import bounded_broadcast, date_spine, live, null_safe_join, union_all
+from carecadence.operators.relational import asof_min, bounded_broadcast, date_spine, live, null_safe_join, union_all
 from carecadence.plans import cohorts, overdue, summaries
 from carecadence.plans.context import Run
 from carecadence.session import materialize
@@ -217,32 +217,15 @@ def late_entry_audit(run: Run) -> DataFrame:
 def booking_outcomes(run: Run) -> DataFrame:
     """For each booking before T, the next attendance after it and how late it came.
 
-    The next attendance is found per patient and booking day with a running minimum over
-    the patient's timeline of attendance days (both sides reduced to distinct days first),
-    then joined back to the bookings of that day.
+    The next attendance is found with an as-of join: one pass over each patient's days, latest
+    first.
     """
     t = run.period.as_of
     bk = bookings(run.src, codes=run.codes).filter(
         F.col("due_on").isNotNull() & (F.col("booked_on") < F.lit(t))
     )
-    days = bk.select("person_id", F.col("booked_on").alias("day")).distinct()
-    att = run.attendance_days(None, t - dt.timedelta(days=1)).select(
-        "person_id", F.col("visit_day").alias("day"), F.col("visit_day").alias("__visit")
-    )
-    timeline = days.withColumn("__visit", F.lit(None).cast("date")).withColumn(
-        "__booking", F.lit(True)
-    ).unionByName(att.withColumn("__booking", F.lit(False)))
-    later = (
-        Window.partitionBy("person_id")
-        .orderBy(F.unix_date("day"))
-        .rangeBetween(1, Window.unboundedFollowing)
-    )
-    nxt = (
-        timeline.withColumn("next_visit", F.min("__visit").over(later))
-        .filter("__booking")
-        .select("person_id", F.col("day").alias("booked_on"), "next_visit")
-    )
-    out = bk.join(nxt, ["person_id", "booked_on"], "left")
+    att = run.attendance_days(None, t - dt.timedelta(days=1)).withColumn("booked_on", F.col("visit_day"))
+    out = asof_min(bk, att, "person_id", "booked_on", "visit_day", "next_visit")
     days_late = F.when(
         F.col("next_visit").isNotNull(), F.datediff("next_visit", "due_on")
     ).when(F.col("due_on") < F.lit(t), F.datediff(F.lit(t - dt.timedelta(days=1)), "due_on"))

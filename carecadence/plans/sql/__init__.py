@@ -14,6 +14,10 @@ from importlib import resources
 from carecadence.config import DEFAULT_AS_OF
 
 
+#: Run dates of the reports that look back over all records, where these end.
+RUN_DATES = dict.fromkeys(("treatment_cohort_flow", "retention_cohorts", "return_after_missing"), dt.date(2024, 10, 1))
+
+
 def _text(name: str) -> str:
     return resources.files(__package__).joinpath(f"{name}.sql").read_text()
 
@@ -26,8 +30,9 @@ def available() -> list[str]:
     )
 
 
-def statement(name: str, as_of: dt.date = DEFAULT_AS_OF, days: int = 30) -> str:
-    """The full DuckDB statement of report ``name`` for run date ``as_of``."""
+def statement(name: str, as_of: dt.date | None = None, days: int = 30) -> str:
+    """The full DuckDB statement of report ``name`` for run date ``as_of`` (default: the report's)."""
+    as_of = as_of or RUN_DATES.get(name, DEFAULT_AS_OF)
     terms = _text("terms").replace("{as_of}", as_of.isoformat()).replace("{days}", str(days))
     body = _text(name)
     return f"{terms}\n{body}"

@@ -192,7 +192,7 @@ att_summary AS (
                FROM vis GROUP BY ALL) v
       ON v.visit_date = d.appointment_date AND v.district IS NOT DISTINCT FROM d.district
      AND v.facility_name IS NOT DISTINCT FROM d.facility_name
-     AND v.prime_partner IS NOT DISTINCT FROM d.prime_partner
+     AND v.prime_partner = d.prime_partner
     LEFT JOIN missed_counts m
       ON m.recent_appointment = d.appointment_date AND m.district IS NOT DISTINCT FROM d.district
      AND m.facility_name IS NOT DISTINCT FROM d.facility_name
@@ -242,7 +242,7 @@ reason_summary AS (
     LEFT JOIN missed_counts m
       ON m.recent_appointment = e.date_of_incident AND m.district IS NOT DISTINCT FROM e.district
      AND m.facility_name IS NOT DISTINCT FROM e.facility_name
-     AND m.prime_partner IS NOT DISTINCT FROM e.prime_partner
+     AND m.prime_partner = e.prime_partner
 ),
 unscheduled_counts AS (
     SELECT visit_date, district, facility_name, prime_partner, count(*) AS total_vwa

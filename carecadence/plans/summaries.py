@@ -2,8 +2,9 @@
 
 All are grouped counts; Spark computes each as a partial aggregate on the map side and a
 final one after the shuffle, so a facility with a large share of patients costs no more
-than any other.  Lookups between summaries join on day and the full facility triple, NULL
-partner matching NULL partner.
+than any other.  Facilities without a partner form groups of their own.  They match in the
+counts of missed appointments, but have no figure where a report compares them with visits or
+with reasons: nobody is accountable for it.
 """
 
 from __future__ import annotations
@@ -47,7 +48,10 @@ DIED = "patient died"
 
 
 def attendance_summary(run: Run) -> DataFrame:
-    """Due, done and missed appointments per due day and facility, with surplus visits."""
+    """Due, done and missed appointments per due day and facility, with surplus visits.
+
+    Facilities without a partner count no visits, so they have no surplus either.
+    """
 
     def build() -> DataFrame:
         due = appointments_due(run).groupBy(
@@ -62,7 +66,7 @@ def attendance_summary(run: Run) -> DataFrame:
             F.col("missed_appointments").alias("m"),
         )
         keys = ["appointment_date", *GEO]
-        j = null_safe_join(null_safe_join(due, seen, keys), missed, keys)
+        j = null_safe_join(due.join(seen, keys, "left"), missed, keys)
         m0 = F.coalesce(F.col("m"), F.lit(0))
         v0 = F.coalesce(F.col("v"), F.lit(0))
         surplus = F.when(F.col("m").isNull(), F.lit(0)).otherwise(
@@ -139,7 +143,10 @@ def missed_reason_events(run: Run) -> DataFrame:
 
 
 def missed_reason_summary(run: Run) -> DataFrame:
-    """Reason counts per incident day and facility, with the unexplained remainder."""
+    """Reason counts per incident day and facility, with the unexplained remainder.
+
+    The remainder is NULL on days without missed appointments, and without a partner.
+    """
 
     def build() -> DataFrame:
         counts = _reason_counts(run).groupBy("date_of_incident", *GEO).agg(
@@ -153,7 +160,7 @@ def missed_reason_summary(run: Run) -> DataFrame:
             F.col("missed_appointments").alias("m"),
         )
         keys = ["date_of_incident", *GEO]
-        j = null_safe_join(counts, missed, keys)
+        j = counts.join(missed, keys, "left")
         unknown = F.col("m") - F.col("incomplete_visits") - F.col("transferred_out") - F.col("deceased")
         return j.select(
             *keys,

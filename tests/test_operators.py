@@ -54,6 +54,13 @@ def test_asof_max_matches_brute_force(spark):
 
     assert got == Counter((k, d, brute(k, d)) for k, d in left)
 
+    def brute_later(k, day):
+        vals = [v for rk, rd, v in right if rk == k and None not in (day, rd, v) and rd > day]
+        return min(vals, default=None)
+
+    later = bag(R.asof_min(ldf, rdf, "k", "day", "v", out="after"))
+    assert later == Counter((k, d, brute_later(k, d)) for k, d in left)
+
 
 def test_date_spine_and_union(spark):
     spine = [r["day"] for r in R.date_spine(spark, D(2024, 2, 27), D(2024, 3, 1)).collect()]
