@@ -209,6 +209,27 @@ def resume_refresh(
     return refresh(_run(spark, source_dir, as_of), _target(spark, target, "reports"), days, reuse=True)
 
 
+def catalog_refresh(
+    spark: SparkSession, source: str, reporting: str, as_of: DateLike = DEFAULT_AS_OF, days: int = 30
+) -> DataFrame:
+    """The daily refresh between two databases of the catalog.
+
+    The source tables are read by name from database ``source``.  The fourteen reporting tables
+    become plain tables of database ``reporting``, which any reader can select from at any time.
+    Returns, for each column published, how many rows have a value and how many values differ.
+    """
+    from carecadence.operators.relational import union_all
+    from carecadence.plans.refresh import PUBLISHED, refresh
+    from carecadence.session import materialize
+    from carecadence.sources.reader import column_profile
+    from carecadence.sources.store import NamedTables
+
+    store = NamedTables(spark, reporting)
+    refresh(Run(Sources.named(spark, source), Period.of(as_of)), store, days, full_history=False)
+    profiles = union_all([column_profile(store.read(name), name) for name in PUBLISHED])
+    return materialize(spark, profiles.drop("characters"), "published-columns")
+
+
 def copy_synced_sites(
     spark: SparkSession, source_dir: str, as_of: DateLike = DEFAULT_AS_OF, target: str | None = None
 ) -> DataFrame:

@@ -8,8 +8,8 @@ batch.  The work is shared rather than repeated:
   lineage of the later steps;
 * each reporting table that other tables read (due list, visit list, missed patients,
   missed counts, published history) is read back from what was written;
-* every table is published through the ``ReportStore``, so readers switch from the old
-  version to the new one in one manifest append.
+* every table is published through a ``ReportStore``, so readers switch from the old version
+  to the new one in one step; what the old ones held is cleared when all are published.
 
 With ``reuse=True`` (``resume``) a table already published for the same run date, history
 depth and input files is kept, so an interrupted refresh finishes where it stopped and ends
@@ -24,6 +24,7 @@ import threading
 import time
 import uuid
 from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
@@ -38,7 +39,7 @@ from carecadence.sources.schemas import SOURCE_SCHEMAS
 from carecadence.sources.store import ReportStore
 
 # The fourteen dashboard tables, in the order the refresh builds them.  The full history, with
-# unsynced facilities, is published beside them as overdue_history.
+# unsynced facilities, can be published beside them as overdue_history.
 PUBLISHED = (
     "synced_sites",
     "report_calendar",
@@ -87,25 +88,28 @@ def input_fingerprint(run: Run) -> str:
 
 def refresh(
     run: Run,
-    target: str,
+    target: str | ReportStore,
     days: int | None = None,
     reuse: bool = False,
     stop_after: int | None = None,
     parallelism: int = 4,
+    full_history: bool = True,
 ) -> DataFrame:
-    """Rebuild the published tables for ``run`` into the store at ``target``.
+    """Rebuild the published tables for ``run`` into ``target``, a store or the root of one.
 
     Tables are built in dependency levels; the tables of one level are independent and are
     submitted as concurrent Spark jobs (``parallelism`` at a time), which keeps executors
     busy while small tables finish.  Returns one row per published table with the row count
-    of the version now current.  ``stop_after`` ends the run after that many newly written
+    of the version now current.  ``full_history`` also publishes table ``overdue_history``, with
+    unsynced facilities.  ``stop_after`` ends the run after that many newly written
     tables (a controlled interruption).
     """
     spark = run.spark
     n = run.codes.history_days if days is None else days
-    store = ReportStore(spark, target)
+    store = ReportStore(spark, target) if isinstance(target, str) else target
     fingerprint = input_fingerprint(run)
-    existing = store.current() if reuse else {}
+    held = store.hold()
+    existing = held if reuse else {}
     scratch = f"{store.root}/_scratch/{run.period.as_of.isoformat()}-{uuid.uuid4().hex[:12]}"
     counts: dict[str, int] = {}
     written = [0]
@@ -113,7 +117,7 @@ def refresh(
 
     def finished(name: str):
         e = existing.get(name)
-        if e and store.holds(name) and e.as_of == run.period.as_of and e.days == n and e.fingerprint == fingerprint:
+        if e and e.as_of == run.period.as_of and e.days == n and e.fingerprint == fingerprint:
             return e
         return None
 
@@ -171,8 +175,10 @@ def refresh(
                             "appointments_due", lambda: cohorts.appointments_due(run)
                         ),
                         "visits": lambda: publish("visits", lambda: cohorts.visits(run)),
-                        f"overdue_history_{n}": lambda: publish(
-                            "overdue_history", lambda: overdue.overdue_history(run, n)
+                        f"overdue_history_{n}": lambda: (
+                            publish("overdue_history", lambda: overdue.overdue_history(run, n))
+                            if full_history
+                            else stage("overdue_history", overdue.overdue_history(run, n))
                         ),
                         f"published_history_{n}": lambda: publish(
                             "prune_unsynced_history",
@@ -234,6 +240,7 @@ def refresh(
                     ),
                 },
             )
+            level(pool, {name: partial(store.clear_superseded, name) for name in counts})
     finally:
         _remove_scratch(spark, scratch)
     return spark.createDataFrame([(t, counts[t]) for t in PUBLISHED], COUNTS_SCHEMA)

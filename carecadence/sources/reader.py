@@ -50,9 +50,12 @@ def read_source(spark: SparkSession, location: str, name: str) -> DataFrame:
     The stored schema comes from Parquet footers only; no data is scanned to check it.
     Columns are cast to the declared types, which is a no-op when they already match.
     """
+    return as_declared(name, spark.read.parquet(f"{location.rstrip('/')}/{name}.parquet"))
+
+
+def as_declared(name: str, stored: DataFrame) -> DataFrame:
+    """Source table ``name`` with its declared columns and types, or an error if it lacks any."""
     declared = SOURCE_SCHEMAS[name]
-    path = f"{location.rstrip('/')}/{name}.parquet"
-    stored = spark.read.parquet(path)
     check_schema(name, stored.schema, declared)
     return stored.select(
         [F.col(f.name).cast(f.dataType).alias(f.name) for f in declared.fields]
@@ -88,6 +91,15 @@ class Sources:
     location: str | None = None
     frames: dict[str, DataFrame] = field(default_factory=dict)
 
+    @classmethod
+    def named(cls, spark: SparkSession, database: str) -> "Sources":
+        """The source tables of a catalog database, read by name.
+
+        All of them are looked up and compared with their declared schemas at once, so a
+        missing table or column is an error before anything runs.
+        """
+        return cls(spark, None, {name: as_declared(name, spark.table(f"`{database}`.`{name}`")) for name in SOURCE_SCHEMAS})
+
     def table(self, name: str) -> DataFrame:
         if name not in self.frames:
             if self.location is None:
@@ -128,3 +140,26 @@ def source_summary(src: Sources) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def column_profile(df: DataFrame, name: str) -> DataFrame:
+    """One row per column of ``df``: rows, rows with a value, different values, and characters.
+
+    Text is compared exactly.  ``characters`` adds up the code points of a text column and is
+    NULL for other types.  An empty table has its rows too, with zeros.
+    """
+    figures = [F.count(F.lit(1)).alias("rows")]
+    for i, f in enumerate(df.schema.fields):
+        characters = F.coalesce(F.sum(F.length(f.name)), F.lit(0)) if isinstance(f.dataType, T.StringType) else F.lit(None)
+        figures += [
+            F.struct(
+                F.lit(f.name).alias("column_name"),
+                F.count(f.name).alias("filled"),
+                F.count_distinct(f.name).alias("distinct_values"),
+                characters.cast("bigint").alias("characters"),
+            ).alias(f"column_{i}")
+        ]
+    columns = F.array(*(f"column_{i}" for i in range(len(df.columns))))
+    return df.agg(*figures).select(F.lit(name).alias("table_name"), F.col("rows").alias("row_count"), F.inline(columns)).select(
+        "table_name", "column_name", "row_count", "filled", "distinct_values", "characters"
+    )

@@ -44,9 +44,9 @@ def test_refresh_twice_gives_same_tables(spark, sf_small):
     second = bag(jobs.daily_refresh(spark, sf_small, AS_OF, target=target).collect())
     assert first == second
     assert before == {n: bag(store.read(n).collect()) for n in PUBLISHED}
-    # Any Parquet reader finds exactly the current rows in a table's folder.
-    assert before == {n: bag(spark.read.parquet(os.path.join(target, n)).collect()) for n in PUBLISHED}
-    full = spark.read.parquet(os.path.join(target, "overdue_history"))
+    # What the first run wrote is gone.
+    assert all(spark.read.parquet(store._place(n, idle=True)).count() == 0 for n in PUBLISHED)
+    full = store.read("overdue_history")
     assert bag(full.collect()) == bag(_expected(spark, sf_small, "overdue_history").collect())
 
 
@@ -67,7 +67,7 @@ def test_resume_notices_a_source_rewritten_in_place(spark, sf_small):
 def test_quarantined_rows_are_written_and_left_out(spark, sf_small):
     target = os.path.join(scratch_dir(), "reports")
     jobs.daily_refresh(spark, sf_small, AS_OF, target=target, quarantine=True)
-    rows = spark.read.parquet(os.path.join(target, "quarantined_rows"))
+    rows = ReportStore(spark, target).read("quarantined_rows")
     counted = {(r.table_name, r.reason): r.row_count for r in jobs.quarantine_bad_rows(spark, sf_small).collect()}
     assert {(r[0], r[1]): r[2] for r in rows.groupBy("table_name", "reason").sum("copies").collect()} == counted
     clean = insights.clean_sources(Run.open(spark, sf_small, AS_OF))
@@ -90,6 +90,7 @@ def test_resume_after_interruption_equals_full_run(spark, sf_small):
     for name in PUBLISHED:
         assert bag(store.read(name).collect()) == bag(full_store.read(name).collect()), name
         assert store.entry(name).as_of == AS_OF
+    assert jobs.daily_refresh.__defaults__[0] == jobs.resume_refresh.__defaults__[0] == AS_OF
 
 
 def test_empty_reports_are_written_with_columns(spark, sf_small):
