@@ -19,7 +19,7 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 import regex
-from pyspark import SparkFiles
+from pyspark import Broadcast
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 #: Pieces of the texts that are held at a time, and distinct pieces whose ids are remembered.
-BATCH_PIECES = 500_000
+BATCH_PIECES = 100_000
 REMEMBERED_PIECES = 500_000
 
 _NONE = np.int64(1 << 40)
@@ -182,15 +182,18 @@ class _Numbered(dict):
 
 
 @lru_cache(maxsize=2)
-def _merges(name: str) -> Merges:
-    with open(SparkFiles.get(name), "rb") as lines:
-        return Merges(lines.read().splitlines())
+def _merges(ranks: bytes) -> Merges:
+    return Merges(ranks.splitlines())
 
 
-def _shipped(spark: SparkSession, rank_file: str) -> str:
-    """Send the rank file to every executor; returns the name it has there."""
-    spark.sparkContext.addFile(rank_file)
-    return rank_file.rstrip("/").rsplit("/", 1)[-1]
+def _shipped(spark: SparkSession, rank_file: str) -> Broadcast:
+    """The contents of a rank file (under 1 MB), sent to every executor."""
+    with open(rank_file, "rb") as ranks:
+        return spark.sparkContext.broadcast(ranks.read())
+
+
+def _spelled(tokens: list[bytes], ids: bytes | None) -> bytes:
+    return b"".join(map(tokens.__getitem__, np.frombuffer(ids or b"", "<u4").tolist()))
 
 
 def encode(spark: SparkSession, text: Column | str, rank_file: str, pattern: str = SPLIT_PATTERN) -> Column:
@@ -198,11 +201,11 @@ def encode(spark: SparkSession, text: Column | str, rank_file: str, pattern: str
 
     A null text counts as an empty one and has no ids.  Texts are encoded whole, however long.
     """
-    name = _shipped(spark, rank_file)
+    ranks = _shipped(spark, rank_file)
 
     @F.arrow_udf("binary")
     def packed_ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoder = Encoder(_merges(name), pattern)  # what it remembers goes with the task
+        encoder = Encoder(_merges(ranks.value), pattern)  # what it remembers goes with the task
         for texts in batches:
             yield pa.array(encoder.encode(texts.to_pylist()), pa.binary())
 
@@ -211,17 +214,35 @@ def encode(spark: SparkSession, text: Column | str, rank_file: str, pattern: str
 
 def decode(spark: SparkSession, ids: Column | str, rank_file: str) -> Column:
     """The bytes that packed token ids stand for; null ids give no bytes."""
-    name = _shipped(spark, rank_file)
+    ranks = _shipped(spark, rank_file)
 
     @F.arrow_udf("binary")
     def spelled(packed: pa.Array) -> pa.Array:
-        tokens = _merges(name).tokens
-        texts = (b"".join(map(tokens.__getitem__, np.frombuffer(x or b"", "<u4").tolist())) for x in packed.to_pylist())
-        return pa.array(texts, pa.binary())
+        tokens = _merges(ranks.value).tokens
+        return pa.array([_spelled(tokens, x) for x in packed.to_pylist()], pa.binary())
 
     return spelled(ids)
 
 
+def encode_and_decode(spark: SparkSession, text: Column | str, rank_file: str, pattern: str = SPLIT_PATTERN) -> Column:
+    """A struct of ids and decoded: :func:`encode` and :func:`decode` in one Python worker.
+
+    Called one after the other in a query, they take a worker each, and twice the memory.
+    """
+    ranks = _shipped(spark, rank_file)
+
+    @F.arrow_udf("ids binary, decoded binary")
+    def both(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        merges = _merges(ranks.value)
+        encoder = Encoder(merges, pattern)
+        for texts in batches:
+            ids = encoder.encode(texts.to_pylist())
+            decoded = pa.array([_spelled(merges.tokens, x) for x in ids], pa.binary())
+            yield pa.StructArray.from_arrays([pa.array(ids, pa.binary()), decoded], ["ids", "decoded"])
+
+    return both(text)
+
+
 def token_count(ids: Column | str) -> Column:
     """How many ids a packed column holds; none for null."""
     ids = F.col(ids) if isinstance(ids, str) else ids

@@ -94,12 +94,12 @@ def token_ids(spark: SparkSession, folder: str, tokenizer_dir: str | None = None
     ``tokenizer_dir`` holds the rank file; it defaults to the environment's TOKENIZER_DIR.
     """
     ranks = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
-    encoded = _table(spark, folder, "documents").select("doc_id", byte_bpe.encode(spark, "text", ranks).alias("ids"))
+    encoded = _table(spark, folder, "documents").select("doc_id", byte_bpe.encode_and_decode(spark, "text", ranks).alias("text"))
     return encoded.select(
         "doc_id",
-        byte_bpe.token_count("ids").alias("n_tokens"),
-        F.sha2("ids", 256).alias("ids_sha256"),
-        F.sha2(byte_bpe.decode(spark, "ids", ranks), 256).alias("decoded_sha256"),
+        byte_bpe.token_count("text.ids").alias("n_tokens"),
+        F.sha2("text.ids", 256).alias("ids_sha256"),
+        F.sha2("text.decoded", 256).alias("decoded_sha256"),
     )
 
 

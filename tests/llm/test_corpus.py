@@ -165,15 +165,24 @@ def test_every_source_keeps_to_its_share(weights):
 
 
 def test_stretches_continue_the_schedule(spark):
-    blocks, weights = [700, 40, 0, 333], mixing.whole_weights([0.5, 0.013, 1, 0.3])
-    slots = lambda length: sorted(
-        (r.slot, r.turn, r.block) for r in mixing.slot_table(spark, mixing.stretches(blocks, weights, length)[0], weights).collect()
+    sizes, weights = [7_000, 400, 0, 3_331, 7, 3], mixing.whole_weights([0.5, 0.013, 1, 0.3, 0.001, 0.002])
+    schedule = mixing.Schedule.of(sizes, weights, 10)
+    whole, cut = (
+        [tuple(r) for r in mixing.slot_table(spark, schedule, length).orderBy("slot").collect()] for length in (10_000, 97)
     )
-    short = slots(37)
-    assert short == slots(10_000)
-    assert [r[0] for r in short] == list(range(sum(blocks)))
-    assert sorted(r[1:] for r in short) == [(s, i) for s, n in enumerate(blocks) for i in range(n)]
-    assert mixing.stretches(blocks, weights, 37)[1] == [max((r[0] for r in short if r[1] == s), default=0) for s in range(4)]
+    assert whole == cut and len(whole) == 700 + 40 + 334 + 2
+    for s, n in enumerate(sizes):
+        assert [block for source, block, *_ in whole if source == s] == list(range(-(-n // 10)))
+
+
+def test_many_sources(spark):
+    # 20,000 sources of up to six documents, some with two blocks, and one that holds a third of all rows.
+    docs = spark.range(90_000).select(
+        F.col("id").alias("doc_id"), F.when(F.col("id") % 3 == 0, -1).otherwise(F.pmod(F.xxhash64("id"), F.lit(20_000))).alias("source")
+    )
+    mixed = mixing.mix_sources(spark, docs, block_docs=8)
+    figures = mixed.agg(F.count("*"), F.min("position"), F.max("position"), F.count_distinct("position"))
+    assert tuple(figures.first()) == (90_000, 0, 89_999, 90_000)
 
 
 def test_mix_holds_every_document_once(spark):
