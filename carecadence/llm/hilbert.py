@@ -16,13 +16,25 @@ from carecadence.llm.columns import let
 from carecadence.llm.ranges import free_name, numbered
 
 LEVEL_BITS = 4
+#: Ranges of values that the levels of a text column are put together from.
+TEXT_RANGES = 128
 
 
-def _as_number(df: DataFrame, column: str) -> Column:
-    """A number that orders like the column; for strings, by the first seven bytes."""
-    if isinstance(df.schema[column].dataType, StringType):
-        return F.conv(F.rpad(F.hex(F.substring(column, 1, 7)), 14, "0"), 16, 10).cast("double")
-    return F.col(column).cast("double")
+def _text_limits(df: DataFrame, column: str, levels: int) -> list[str]:
+    """Texts that part the rows of a column into levels of about equal counts, by whole values.
+
+    The different values are sorted into ranges, and limits lie between ranges, so the driver gets
+    one value per range, however many there are.
+    """
+    counts = df.filter(F.col(column).isNotNull()).groupBy(F.col(column).alias("value")).agg(F.count(F.lit(1)).alias("n"))
+    ranges = counts.repartitionByRange(TEXT_RANGES, "value").groupBy(F.spark_partition_id()).agg(F.max("value").alias("top"), F.sum("n").alias("n"))
+    tops = sorted(ranges.select("top", "n").collect(), key=lambda r: r["top"].encode())
+    total, seen, limits = sum(r["n"] for r in tops), 0, []
+    for r in tops[:-1]:
+        before, seen = seen, seen + r["n"]
+        if seen * levels // total > before * levels // total:
+            limits.append(r["top"])
+    return limits
 
 
 def levels(df: DataFrame, columns: list[str], bits: int = LEVEL_BITS) -> list[Column]:
@@ -30,16 +42,23 @@ def levels(df: DataFrame, columns: list[str], bits: int = LEVEL_BITS) -> list[Co
 
     The driver gets 2**bits - 1 limits per column.  Nulls are on the lowest level.
     """
+    texts = {c: _text_limits(df, c, 1 << bits) for c in columns if isinstance(df.schema[c].dataType, StringType)}
     steps = [i / (1 << bits) for i in range(1, 1 << bits)]
-    numbers = {c: _as_number(df, c) for c in columns}
-    limits = df.agg(*(F.percentile_approx(x, steps, 10_000).alias(f"limits_{i}") for i, x in enumerate(numbers.values()))).first()
-    return [_level(number, found or []) for number, found in zip(numbers.values(), limits)]
-
-
-def _level(number: Column, limits: list[float]) -> Column:
-    """How many limits lie below the number."""
-    bounds = F.array(*(F.lit(float(x)) for x in limits)).cast("array<double>")
-    return F.coalesce(let(number, lambda x: F.size(F.filter(bounds, lambda limit: limit < x))), F.lit(0))
+    numbers = [c for c in columns if c not in texts]
+    found = {}
+    if numbers:
+        limits = df.agg(*(F.percentile_approx(F.col(c).cast("double"), steps, 10_000).alias(f"limits_{i}") for i, c in enumerate(numbers))).first()
+        found = dict(zip(numbers, limits))
+    return [
+        _level(F.col(c), texts[c], "string") if c in texts else _level(F.col(c).cast("double"), found[c] or [], "double")
+        for c in columns
+    ]
+
+
+def _level(value: Column, limits: list, kind: str) -> Column:
+    """How many limits lie below the value."""
+    bounds = F.array(*map(F.lit, limits)).cast(f"array<{kind}>")
+    return F.coalesce(let(value, lambda x: F.size(F.filter(bounds, lambda limit: limit < x))), F.lit(0))
 
 
 def hilbert_index(axes: list[Column], bits: int) -> Column:

@@ -48,6 +48,12 @@ def host_and_path(url: Column) -> tuple[Column, Column]:
     return F.translate(part(1), upper, upper.lower()), part(2)
 
 
+def _address(url: Column, host: Column) -> Column:
+    """Everything behind ``://``, the host in lower case; a URL without it as it is, null as empty."""
+    rest = F.regexp_extract(url, r"(?s)^.*?://[^/?#]*(.*)$", 1)
+    return F.coalesce(F.when(url.contains("://"), F.concat(host, rest)).otherwise(url), F.lit(""))
+
+
 def _longest_rule(host: Column, path: Column, rules: list[Rule]) -> tuple[Column, Column]:
     """Pattern and verdict of the longest rule that fits; nulls if none does."""
     pattern, allow = F.lit(None).cast("string"), F.lit(None).cast("boolean")
@@ -111,7 +117,8 @@ def judge_urls(spark: SparkSession, pages: DataFrame, rules: list[Rule], url: st
     """``pages`` with host, path, rule and verdict (``allow`` or ``block``).
 
     rule is the pattern of the longest rule that fits, else null.  Where none fits, the
-    language models decide; if rules allow or block no URL at all, such URLs are allowed.
+    language models decide by the whole URL behind its scheme, parameters included; if rules allow
+    or block no URL at all, such URLs are allowed.  Null and empty URLs are judged as empty text.
     Input columns of the added names are replaced.
     """
     host, path = host_and_path(F.col(url))
@@ -120,9 +127,9 @@ def judge_urls(spark: SparkSession, pages: DataFrame, rules: list[Rule], url: st
     allowed = free_name(pages, "allow")
     pages = pages.withColumn("rule", pattern).withColumn(allowed, allow)
 
-    # Equal URLs are judged once.
-    address = F.concat("host", "path")
-    urls = pages.groupBy(address.alias("address")).agg(F.first(allowed).alias("allow"))
+    # Equal URLs are judged once, by all of their text but the scheme.
+    address = _address(F.col(url), F.col("host"))
+    urls = pages.select(address.alias("address"), F.col(allowed).alias("allow")).distinct()
     held = F.pmod(F.xxhash64("address"), F.lit(HELD_BACK)) == 0
     counts = (
         urls.filter(F.col("allow").isNotNull() & ~held)
@@ -137,7 +144,7 @@ def judge_urls(spark: SparkSession, pages: DataFrame, rules: list[Rule], url: st
         .select("address", "allow", F.explode(_grams(F.col("address"), range(ORDER, ORDER + 1))).alias("gram"))
     )
     ratios = gram_ratios(grams.select("gram").distinct(), counts, (totals[0] or 0, totals[1] or 0))
-    scored = grams.join(ratios, "gram").groupBy("address").agg(F.first("allow").alias("allow"), F.avg("ratio").alias("score"))
+    scored = grams.join(ratios, "gram").groupBy("address", "allow").agg(F.avg("ratio").alias("score"))
     scored = materialize(spark, scored, "url-scores")
     accepted = scored.filter("allow is null").select("address", (F.col("score") >= _threshold(scored)).alias("accepted"))
     name = free_name(pages, "address")

@@ -151,6 +151,25 @@ def test_escapes_are_undone():
         assert not re.search(r"<\||\|>|</?s>|\[/?INST\]", safe)
 
 
+def test_texts_that_begin_alike_have_levels_of_their_own(spark):
+    names = [f"commoncrawl-{year}" for year in range(2010, 2026)]
+    docs = spark.createDataFrame([(n,) for n in names * 5] + [(None,)], "source string")
+    (level,) = hilbert.levels(docs, ["source"])
+    found = dict(docs.select("source", level.alias("level")).distinct().collect())
+    assert [found[n] for n in names] == list(range(16)) and found[None] == 0
+
+
+def test_parameters_of_a_url_count(spark):
+    good = [f"https://good.org/a?topic=science{i}" for i in range(60)]
+    bad = [f"https://bad.net/a?topic=casino{i}" for i in range(60)]
+    asked = ["https://other.io/a?topic=science7", "https://other.io/a?topic=casino7", "topic=casino9", None, ""]
+    pages = spark.createDataFrame([(u,) for u in good + bad + asked], "url string")
+    rules = [url_filter.Rule("good.org/", allow=True), url_filter.Rule("bad.net/", allow=False)]
+    verdicts = {r.url: r.verdict for r in url_filter.judge_urls(spark, pages, rules).collect()}
+    assert [verdicts[u] for u in asked[:3]] == ["allow", "block", "block"]
+    assert len(verdicts) == len(set(good + bad + asked))
+
+
 # -- mixing ------------------------------------------------------------------------------
 @pytest.mark.parametrize("weights", [[5, 3.3, 1, 0.001], [0.5] + [0.5 / 19] * 19, [1 / 3, 0.0001, 0.6], [1 + i % 7 for i in range(1_500)]])
 def test_every_source_keeps_to_its_share(weights):
