@@ -88,18 +88,18 @@ def booking_rows(
         calendar_day("appointment_date").alias("due_on"),
         F.col("appointment_date").alias("due_at"),
     )
+    encounters = live(src.encounters).filter(F.col("program_id") == codes.program)
+    if due_from is not None or due_to is not None:
+        # Few encounters booked an appointment in the window.  As a semi join, the others can be
+        # left out before the shuffle: by a broadcast of the ids or by Spark's runtime filters.
+        encounters = encounters.join(appts.select("encounter_id"), "encounter_id", "left_semi")
     # Rows with the same encounter_id are copies, so one row per encounter loses nothing.
     # Collapsing them first (map-side partial aggregation) keeps a much-copied encounter from
     # multiplying with each copy of its appointments in the join, and the aggregate is keyed
     # like the join, so this side is shuffled once.
-    encs = (
-        live(src.encounters)
-        .filter(F.col("program_id") == codes.program)
-        .groupBy("encounter_id")
-        .agg(
-            F.min("person_id").alias("person_id"),
-            F.min(calendar_day("visit_date")).alias("booked_on"),
-        )
+    encs = encounters.groupBy("encounter_id").agg(
+        F.min("person_id").alias("person_id"),
+        F.min(calendar_day("visit_date")).alias("booked_on"),
     )
     return appts.join(encs, "encounter_id", "inner").select(
         "person_id", "encounter_id", "booked_on", "due_on", "due_at"

@@ -21,7 +21,6 @@ from __future__ import annotations
 import datetime as dt
 import hashlib
 import threading
-import time
 import uuid
 from concurrent.futures import ThreadPoolExecutor
 from functools import partial
@@ -32,9 +31,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from carecadence.operators.clinical import attendances
-from carecadence.operators.relational import bounded_broadcast
 from carecadence.plans import cohorts, overdue, summaries
 from carecadence.plans.context import Run
+from carecadence.session import materialize
 from carecadence.sources.schemas import SOURCE_SCHEMAS
 from carecadence.sources.store import ReportStore
 
@@ -255,51 +254,29 @@ def _remove_scratch(spark, path: str) -> None:
         fs.delete(p, True)
 
 
+ARCHIVE = "overdue_archive"
+
+
 def archive_merge(run: Run, target: str, days: int | None = None) -> None:
-    """Add one run's published history to a long-lived archive at ``target``.
+    """Bring one run's published history into the long-lived archive of the store at ``target``.
 
-    The archive is append-only: each run writes its rows under ``runs/run=<seq>`` partitioned
-    by report date, and records its window of report dates in ``_windows``.  A reader keeps,
-    for each report date, only the rows of the latest run whose window contains that date,
-    so a date a run recomputed as empty is emptied too, and no earlier file is rewritten.
+    The archive is kept in one part per month of report dates.  A run replaces the report dates of
+    its window, also those it has no rows for, and rewrites only their months.  So the archive has
+    as many files after a hundred runs as after one that covers the same dates.
     """
-    spark = run.spark
     n = run.codes.history_days if days is None else days
-    seq = time.time_ns()
-    rows = overdue.prune_unsynced_history(run, n)
-    rows.write.mode("errorifexists").partitionBy("report_date").parquet(f"{target}/runs/run={seq}")
-    window = spark.createDataFrame(
-        [(seq, run.period.days_before(n), run.period.yesterday)],
-        "run BIGINT, first_date DATE, last_date DATE",
+    first, last = run.period.days_before(n), run.period.yesterday
+    months = {(first + dt.timedelta(days=i)).strftime("%Y-%m") for i in range(n)}
+    rows = materialize(run.spark, overdue.prune_unsynced_history(run, n), "archived-history")
+    ReportStore(run.spark, target).update_parts(
+        ARCHIVE,
+        rows,
+        F.date_format("report_date", "yyyy-MM"),
+        lambda old: old.filter(~F.col("report_date").between(F.lit(first), F.lit(last))),
+        losing=months,
     )
-    window.coalesce(1).write.mode("append").parquet(f"{target}/_windows")
-
-
-ARCHIVE_SCHEMA = T.StructType(
-    [
-        T.StructField("de_identified_identifier", T.StringType()),
-        T.StructField("number_of_days_overdue", T.IntegerType()),
-        T.StructField("overdue_kpi", T.StringType()),
-        T.StructField("facility_name", T.StringType()),
-        T.StructField("district", T.StringType()),
-        T.StructField("partner", T.StringType()),
-        T.StructField("date_appointment_missed", T.DateType()),
-        T.StructField("run", T.LongType()),
-        T.StructField("report_date", T.DateType()),
-    ]
-)
 
 
 def read_archive(spark, target: str) -> DataFrame:
-    """The archive as of its latest run: for each report date, the latest covering run."""
-    windows = spark.read.parquet(f"{target}/_windows")
-    owners = (
-        windows.select("run", F.explode(F.sequence("first_date", "last_date")).alias("report_date"))
-        .groupBy("report_date")
-        .agg(F.max("run").alias("run"))
-    )
-    data = spark.read.schema(ARCHIVE_SCHEMA).parquet(f"{target}/runs")
-    # One owner row per report date: bounded by the calendar span of the archive.
-    return data.join(bounded_broadcast(owners), ["report_date", "run"], "left_semi").select(
-        *overdue.LIST_COLUMNS
-    )
+    """The archive: for each report date, the rows of the latest run whose window held it."""
+    return ReportStore(spark, target).read_parts(ARCHIVE).select(*overdue.LIST_COLUMNS)

@@ -8,8 +8,9 @@ files that arrived since, so a restart neither drops nor double counts rows.
 * Landing tables deduplicate by their key with streaming ``dropDuplicates`` and append to
   a Parquet file sink, whose commit log makes every micro-batch exactly-once.
 * Running aggregates emit changed groups (``update`` mode); each micro-batch is merged by
-  key into a table of the ``ReportStore``, so readers always see a whole version.  The merge
-  replaces whole groups with their new totals, so replaying a batch changes nothing.
+  key into the months it touches of a table of the ``ReportStore``, and readers see the whole
+  batch at once.  The merge replaces whole groups with their new totals, so replaying a batch
+  changes nothing.
 
 For large deployments set ``spark.sql.streaming.stateStore.providerClass`` to the RocksDB
 provider, since deduplication state grows with the number of distinct keys.
@@ -68,23 +69,23 @@ def land_once(stream: DataFrame, key: str, target: str, checkpoint: str) -> Data
 
 
 def merge_running(
-    aggregated: DataFrame, keys: Sequence[str], store_root: str, table: str, checkpoint: str
+    aggregated: DataFrame, keys: Sequence[str], day: str, store_root: str, table: str, checkpoint: str
 ) -> DataFrame:
-    """Keep the running result of a streaming aggregate as table ``table`` of a store."""
+    """Keep the running result of a streaming aggregate as table ``table`` of a store.
+
+    The table is kept in one part per month of column ``day``.  A batch rewrites only the months
+    it has changed groups in, so its cost follows what arrived, not the size of the table.
+    """
     spark = aggregated.sparkSession
     store = ReportStore(spark, store_root)
+    month = F.coalesce(F.date_format(day, "yyyy-MM"), F.lit("none"))
 
     def merge(batch: DataFrame, epoch_id: int) -> None:
-        current = store.entry(table)
-        if current is None:
-            store.publish(table, batch)
-            return
-        # Both uses below read the kept batch, so its stateful stages run once.
+        # All uses below read the kept batch, so its stateful stages run once.
         batch.persist()
         try:
-            old = store.read_entry(current)
-            kept = null_safe_join(old, batch.select(*keys), list(keys), "left_anti")
-            store.publish(table, kept.unionByName(batch))
+            changed = batch.select(*keys)
+            store.update_parts(table, batch, month, lambda old: null_safe_join(old, changed, list(keys), "left_anti"))
         finally:
             batch.unpersist()
 
@@ -93,9 +94,8 @@ def merge_running(
         .option("checkpointLocation", checkpoint)
         .foreachBatch(merge)
     )
-    if store.entry(table) is None:
-        return spark.createDataFrame([], aggregated.schema)
-    return store.read(table)
+    merged = store.read_parts(table)
+    return spark.createDataFrame([], aggregated.schema) if merged is None else merged
 
 
 # -- the streaming reports ----------------------------------------------------------------
@@ -122,7 +122,7 @@ def sync_log_status(spark: SparkSession, location: str, store_root: str, checkpo
         F.max(status_succeeded("status", codes.sync_marker)).alias("succeeded"),
         F.max_by("status", F.struct("created_at", "log_id")).alias("last_status"),
     )
-    return merge_running(status, ["site_key", "log_day"], store_root, "sync_log_status", checkpoint)
+    return merge_running(status, ["site_key", "log_day"], "log_day", store_root, "sync_log_status", checkpoint)
 
 
 def attendance_counts(spark: SparkSession, location: str, store_root: str, checkpoint: str, codes: Codes = CODES) -> DataFrame:
@@ -141,7 +141,7 @@ def attendance_counts(spark: SparkSession, location: str, store_root: str, check
         F.count(F.lit(1)).alias("attendances")
     )
     return merge_running(
-        counts, ["visit_day", *GEO], store_root, "attendance_counts", checkpoint
+        counts, ["visit_day", *GEO], "visit_day", store_root, "attendance_counts", checkpoint
     ).select("visit_day", *GEO, "attendances")
 
 
@@ -165,7 +165,7 @@ def late_arrivals(spark: SparkSession, location: str, store_root: str, checkpoin
     watch = late.groupBy("entry_day").agg(
         F.count(F.lit(1)).alias("late_attendances"), F.min("visit_day").alias("oldest_visit_day")
     )
-    return merge_running(watch, ["entry_day"], store_root, "late_arrival_watch", checkpoint)
+    return merge_running(watch, ["entry_day"], "entry_day", store_root, "late_arrival_watch", checkpoint)
 
 
 MILESTONES = (14, 28, 60)

@@ -142,3 +142,12 @@ def test_dashboard_export_is_one_ordered_file(spark, sf_small):
     assert len(files) == 1
     with open(os.path.join(path, files[0])) as fh:
         assert sum(1 for _ in fh) == len(rows) + 1
+
+
+def test_archive_does_not_grow_with_runs(spark, sf_small):
+    target = os.path.join(scratch_dir(), "archive")
+    folders = lambda: {folder for folder, _, found in os.walk(target) if "tables" in folder and "_SUCCESS" in found}
+    jobs.history_archive_merge(spark, sf_small, ("2024-03-10", "2024-03-11", "2024-03-12"), 30, target)
+    before = folders()
+    jobs.history_archive_merge(spark, sf_small, ("2024-03-12", "2024-03-13", "2024-03-14"), 30, target)
+    assert folders() == before and len(before) == 4  # two places for each of two months
