@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 
 from carecadence.llm import words as W
 from carecadence.llm.ranges import text_bytes
+from carecadence.operators.relational import bounded_broadcast
 from carecadence.session import materialize
 
 #: Text of one chunk, and of one range of hashes.
@@ -331,7 +332,7 @@ def collocations(
             F.col("around").isNull() | (100 * F.col("around") < contained_percent * F.col("a"))
         )
     total = counts.filter(F.col("size") == 0).select("lang", F.col("count").alias("n"))
-    return scored.join(total, "lang").select("lang", "phrase", "a", "l", "r", "n", "score")
+    return scored.join(bounded_broadcast(total), "lang").select("lang", "phrase", "a", "l", "r", "n", "score")
 
 
 def best_of_each_language(phrases: DataFrame, keep: int) -> DataFrame:
