@@ -463,6 +463,27 @@ def tracing_worklist(
     return replace_table(store, "tracing_worklist", tracing.tracing_worklist(run), run.period.as_of)
 
 
+def level_clinic_days(
+    spark: SparkSession, source_dir: str, as_of: DateLike = "2024-07-01", days: int = 7
+) -> DataFrame:
+    from carecadence.plans import levelling
+
+    return levelling.level_clinic_days(_run(spark, source_dir, as_of), days)
+
+
+def public_attendance_figures(
+    spark: SparkSession, source_dir: str, as_of: DateLike = "2024-10-01", target: str | None = None
+) -> DataFrame:
+    """Rounded patient figures, published as table ``public_attendance_figures`` of the store at
+    ``target``; returns the rows now current there."""
+    from carecadence.plans import publication
+    from carecadence.sources.store import ReportStore, replace_table
+
+    run = _run(spark, source_dir, as_of)
+    store = ReportStore(spark, _target(spark, target, "reports"))
+    return replace_table(store, "public_attendance_figures", publication.public_attendance_figures(run), run.period.as_of)
+
+
 def clinic_load_forecast(spark: SparkSession, source_dir: str, as_of: DateLike = "2024-07-01") -> DataFrame:
     from carecadence.plans import forecast
 
