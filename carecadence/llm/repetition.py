@@ -16,8 +16,9 @@ from pyspark.sql.types import LongType, StructField, StructType
 from carecadence.llm import words as W
 
 #: Largest share of word characters inside repeated runs of n words, and inside repeated lines.
-#: A short text that says one line twice stays below these.
-MAX_PHRASE_SHARE = {5: 0.25, 6: 0.25, 7: 0.25, 8: 0.25, 9: 0.25, 10: 0.25}
+#: Long runs are copied passages rather than set phrases, so less of them is let through.  A
+#: short text that says one line twice stays below these.
+MAX_PHRASE_SHARE = {5: 0.25, 6: 0.24, 7: 0.23, 8: 0.22, 9: 0.21, 10: 0.20}
 MAX_LINE_SHARE = 0.25
 #: Largest share of symbols among the characters of words.
 MAX_SYMBOL_SHARE = 0.05

@@ -126,6 +126,38 @@ def test_repetition(docs, rows):
     assert verdict[11] and not verdict[9] and not verdict[4]
 
 
+def test_repeated_characters(docs, rows):
+    expected = Counter()
+    for doc_id, text in rows:
+        found = WORD.findall(text or "")
+        chars = []
+        for n in repetition.MAX_PHRASE_SHARE:
+            earlier, again = set(), set()
+            for i in range(len(found) - n + 1):
+                run = tuple(found[i : i + n])
+                again |= {i + k for k in range(n)} if run in earlier else set()
+                earlier.add(run)
+            chars.append(sum(len(found[i]) for i in again))
+        lines, line_chars = set(), 0
+        for line in (text or "").split("\n"):
+            line_chars += sum(map(len, WORD.findall(line))) if line in lines else 0
+            lines.add(line)
+        expected[doc_id, (line_chars, *chars)] += 1
+    measured = repetition.measure_repetition(docs).collect()
+    assert Counter((r.doc_id, tuple(r.repetition)[5:]) for r in measured) == expected
+
+
+def test_long_repeats_have_stricter_limits(spark):
+    """Two texts with as many repeated words: 22 in one passage, or in phrases of five or six."""
+    words = [f"w{i:03}" for i in range(100)]
+    passage = words[:78] + words[:22]
+    phrases = words[:78] + words[:5] + words[10:15] + words[20:26] + words[30:36]
+    texts = spark.createDataFrame([(1, " ".join(passage)), (2, " ".join(phrases))], "doc_id long, text string")
+    measured = {r.doc_id: r for r in repetition.measure_repetition(texts).collect()}
+    assert measured[1].repetition.dup_chars_5 == measured[2].repetition.dup_chars_5 == 88
+    assert not measured[1].acceptable and measured[2].acceptable
+
+
 def test_byte_bpe(spark, docs, rows):
     tiktoken = pytest.importorskip("tiktoken")
     folder = os.environ.get("TOKENIZER_DIR")
