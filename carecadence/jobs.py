@@ -8,6 +8,7 @@ the report's DataFrame for one run date.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -490,6 +491,19 @@ def clinic_load_forecast(spark: SparkSession, source_dir: str, as_of: DateLike =
     return forecast.clinic_load_forecast(_run(spark, source_dir, as_of))
 
 
+def unentered_visit_chance(
+    spark: SparkSession, source_dir: str, run_dates: Iterable[DateLike] | None = None
+) -> DataFrame:
+    """Missed patients with the chance that their visit just isn't entered yet, for each run date
+    (default: the 20th of each month from October 2023 to September 2024)."""
+    from carecadence.plans import unentered
+
+    if run_dates is None:
+        run_dates = [unentered.months_before(dt.date(2024, 9, 20), n) for n in range(12)]
+    days = [Period.of(day).as_of for day in run_dates]
+    return unentered.unentered_visit_chance(_run(spark, source_dir, max(days)), days)
+
+
 # -- streaming ----------------------------------------------------------------------------
 def _stream_paths(spark: SparkSession, target: str | None, purpose: str) -> tuple[str, str]:
     root = _target(spark, target, purpose)
