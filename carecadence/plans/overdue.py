@@ -18,12 +18,12 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from carecadence.functions.expressions import overdue_bucket
 from carecadence.operators.clinical import GEO, attach_site, keep_synced
-from carecadence.operators.relational import live
+from carecadence.operators.relational import asof_min, live, union_distinct
 from carecadence.plans.cohorts import missed_patients
 from carecadence.plans.context import Run
 
@@ -163,26 +163,37 @@ def _explode_listing(run: Run, intervals: DataFrame) -> DataFrame:
     )
 
 
-def unmet_on_date(run: Run, report_date: dt.date) -> DataFrame:
-    """Patients whose earliest unmet appointment was due by ``report_date``, in any quarter.
+def overdue_spells(visits: DataFrame, bookings: DataFrame, grace_days: int) -> DataFrame:
+    """When each patient was overdue for which appointment, in any quarter.
 
     An appointment is met by a visit after its booking, no earlier than the early-visit grace
-    before its due day.  A later visit meets whatever an earlier one does, so each patient's
-    last visit decides.
+    before its due day.  A later visit meets whatever an earlier one does, so a patient's last
+    visit decides, and each visit opens at most one spell: with the earliest appointment that it
+    doesn't meet.  It ends at the next visit.
+
+    ``visits`` has person_id and visit_day, ``bookings`` person_id, booked_on and due_on.  Returns
+    person_id, missed_date, overdue_from, and overdue_until (excluded; NULL while it goes on).
     """
-    last = run.attendance_days(None, report_date).groupBy("person_id").agg(F.max("visit_day").alias("last_visit"))
-    due = run.bookings_due(None, report_date).select("person_id", "booked_on", "due_on").distinct()
-    met = F.coalesce(F.col("last_visit") > F.col("booked_on"), F.col("last_visit").isNotNull()) & (
-        F.col("last_visit") >= F.date_sub("due_on", run.codes.early_grace_days)
-    )
-    unmet = (
-        due.join(last, "person_id", "left")
-        .filter(~F.coalesce(met, F.lit(False)))
-        .groupBy("person_id")
-        .agg(F.min("due_on").alias("missed_date"))
-        .withColumns({"first_overdue_date": F.lit(report_date), "last_overdue_date": F.lit(report_date)})
+    due = bookings.filter(F.col("due_on").isNotNull())
+    never = due.select("person_id", F.lit(dt.date(1000, 1, 1)).alias("visit_day"))
+    next_visit = F.lead("visit_day").over(Window.partitionBy("person_id").orderBy("visit_day"))
+    visits = union_distinct([visits.select("person_id", "visit_day"), never]).withColumn("overdue_until", next_visit)
+    # A visit meets every appointment but those whose first day to be met is still to come.
+    first_met = F.greatest(F.date_add("booked_on", 1), F.date_sub("due_on", grace_days))
+    due = due.select("person_id", first_met.alias("visit_day"), "due_on")
+    return (
+        asof_min(visits, due, "person_id", "visit_day", "due_on", "missed_date")
+        .filter(F.col("missed_date").isNotNull() & (F.col("overdue_until").isNull() | (F.col("missed_date") < F.col("overdue_until"))))
+        .select("person_id", "missed_date", F.greatest("visit_day", "missed_date").alias("overdue_from"), "overdue_until")
     )
-    return _explode_listing(run, attach_site(unmet, run.site_dim()))
+
+
+def listed_in_spells(run: Run, spells: DataFrame, report_date: dt.date) -> DataFrame:
+    """The overdue list of one report date, from :func:`overdue_spells`."""
+    day = F.lit(report_date)
+    listed = spells.filter((F.col("overdue_from") <= day) & (F.col("overdue_until").isNull() | (F.col("overdue_until") > day)))
+    listed = listed.select("person_id", "missed_date", day.alias("first_overdue_date"), day.alias("last_overdue_date"))
+    return _explode_listing(run, attach_site(listed, run.site_dim()))
 
 
 def overdue_on_date(run: Run, report_date: dt.date) -> DataFrame:

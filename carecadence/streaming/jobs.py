@@ -18,15 +18,18 @@ provider, since deduplication state grows with the number of distinct keys.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carecadence.config import CODES, Codes
-from carecadence.functions.expressions import calendar_day, status_succeeded
+from carecadence.config import CODES, Codes, Period
+from carecadence.functions.expressions import calendar_day, site_key, status_succeeded
 from carecadence.operators.clinical import GEO, attach_site, site_dimension
 from carecadence.operators.relational import bounded_broadcast, null_safe_join
+from carecadence.plans.context import Run
+from carecadence.plans.overdue import listed_in_spells, overdue_spells
 from carecadence.sources.reader import Sources, check_schema
 from carecadence.sources.schemas import SOURCE_SCHEMAS
 from carecadence.sources.store import ReportStore
@@ -169,6 +172,62 @@ def late_arrivals(spark: SparkSession, location: str, store_root: str, checkpoin
 
 
 MILESTONES = (14, 28, 60)
+#: Patient histories are kept in this many parts, by facility: feeds deliver a facility at a time.
+FACILITY_GROUPS = 16
+
+
+def patient_events(spark: SparkSession, location: str, codes: Codes = CODES) -> DataFrame:
+    """A stream of attendances (person_id, visit_day) and bookings (person_id, booked_on, due_on).
+
+    A booking appears once both its encounter and its appointment have arrived, in either order.
+    """
+    encounters = stream_table(spark, location, "encounters").filter(
+        (F.col("voided") == 0) & (F.col("program_id") == codes.program)
+    )
+    nothing = F.lit(None).cast("date")
+    day = calendar_day("visit_date")
+    visits = encounters.filter(F.col("encounter_type_id") == codes.visit).select("person_id", day.alias("visit_day"))
+    visits = visits.dropDuplicates(["person_id", "visit_day"])
+    due = stream_table(spark, location, "appointments").filter(
+        (F.col("voided") == 0) & (F.col("concept_id") == codes.next_visit) & F.col("appointment_date").isNotNull()
+    )
+    due = due.select("encounter_id", calendar_day("appointment_date").alias("due_on")).dropDuplicates(["encounter_id", "due_on"])
+    booked = encounters.select("encounter_id", "person_id", day.alias("booked_on")).dropDuplicates(["encounter_id"])
+    bookings = booked.join(due, "encounter_id").select("person_id", nothing.alias("visit_day"), "booked_on", "due_on")
+    return bookings.unionByName(visits.withColumns({"booked_on": nothing, "due_on": nothing}))
+
+
+def keep_overdue_spells(events: DataFrame, store: ReportStore, checkpoint: str, codes: Codes = CODES) -> DataFrame:
+    """Keep table ``overdue_spells`` of a store current with a stream of patient events.
+
+    Only patients with new events are worked out again, from table ``patient_events``.  Both
+    tables are kept in parts by facility, and a batch reads and rewrites only those it has
+    patients of.  A batch that is replayed after a crash changes nothing.
+    """
+    group = F.pmod(site_key(F.col("person_id")).cast("int"), F.lit(FACILITY_GROUPS)).cast("string")
+
+    def update(batch: DataFrame, epoch_id: int) -> None:
+        batch = batch.distinct().persist()
+        try:
+            store.update_parts("patient_events", batch, group, lambda old: null_safe_join(old, batch, batch.columns, "left_anti"))
+            patients = batch.select("person_id").distinct()
+            groups = [r[0] for r in patients.select(group).distinct().collect()]
+            if not groups:
+                return
+            known = store.read_parts("patient_events", groups).join(patients, "person_id", "left_semi")
+            visits, bookings = known.filter("visit_day IS NOT NULL"), known.filter("visit_day IS NULL")
+            spells = overdue_spells(visits, bookings, codes.early_grace_days).persist()
+            try:
+                store.update_parts("overdue_spells", spells, group, lambda old: old.join(patients, "person_id", "left_anti"), groups)
+            finally:
+                spells.unpersist()
+        finally:
+            batch.unpersist()
+
+    _run_available(events.writeStream.option("checkpointLocation", checkpoint).foreachBatch(update))
+    spells = store.read_parts("overdue_spells")
+    empty = "person_id BIGINT, missed_date DATE, overdue_from DATE, overdue_until DATE"
+    return events.sparkSession.createDataFrame([], empty) if spells is None else spells
 
 
 def overdue_alerts(
@@ -180,23 +239,17 @@ def overdue_alerts(
 ) -> DataFrame:
     """Alerts for patients crossing 14, 28 and 60 days overdue, from arriving rows.
 
-    Encounters and appointments are landed once each by their streams (same checkpoints on
-    every run).  Days overdue count from a patient's earliest unmet appointment by the report
-    date (the day before ``as_of``), whatever quarter it was due in, and one alert is raised per identifier, missed day and
-    milestone reached.  Alerts already raised are kept in table ``overdue_alerts`` of the
-    store at ``root`` and never raised again, so a rerun adds only new crossings.
+    Days overdue count from a patient's earliest unmet appointment by the report date (the day
+    before ``as_of``), whatever quarter it was due in, and one alert is raised per identifier,
+    missed day and milestone reached.  Alerts already raised are kept in table ``overdue_alerts``
+    of the store at ``root`` and never raised again, so a rerun adds only new crossings.  A run
+    reads the rows that arrived since the last one, not the encounters and appointments before.
     """
-    from carecadence.config import Period
-    from carecadence.plans.context import Run
-    from carecadence.plans.overdue import unmet_on_date
-
-    encounters = encounter_landing(spark, location, f"{root}/encounters", f"{root}/_checkpoints/encounters")
-    appointments = appointment_landing(
-        spark, location, f"{root}/appointments", f"{root}/_checkpoints/appointments"
-    )
-    src = Sources(spark, location, {"encounters": encounters, "appointments": appointments})
+    store = ReportStore(spark, root)
+    spells = keep_overdue_spells(patient_events(spark, location, codes), store, f"{store.root}/_checkpoints/events", codes)
     period = Period.of(as_of)
-    listed = unmet_on_date(Run(src, period, codes), period.yesterday)
+    long_overdue = spells.filter(F.col("missed_date") <= F.lit(period.yesterday - dt.timedelta(days=min(MILESTONES))))
+    listed = listed_in_spells(Run(Sources(spark, location), period, codes), long_overdue, period.yesterday)
     keys = ["de_identified_identifier", "facility_name", "district", "partner", "date_appointment_missed", "milestone"]
     crossings = listed.select(
         "*", F.explode(F.array(*[F.lit(m) for m in MILESTONES])).alias("milestone")
@@ -205,7 +258,6 @@ def overdue_alerts(
         F.col("number_of_days_overdue").alias("days_overdue_when_raised"),
         F.col("report_date").alias("raised_for"),
     )
-    store = ReportStore(spark, root)
     current = store.entry("overdue_alerts")
     if current is None:
         store.publish("overdue_alerts", crossings, period.as_of)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import random
 
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
@@ -79,11 +80,34 @@ def test_unmet_appointments_are_overdue_whatever_the_quarter(spark):
         "prime_partners": [("P1", "Partner One")],
     }
     run = made_up_run(spark, dt.date(2024, 5, 20), frames)
+    spells = overdue.overdue_spells(run.attendance_days(None, None), run.booking_rows(), run.codes.early_grace_days)
     for on, days, who in (((3, 24), 14, ["ID1", "ID2"]), ((4, 7), 28, ["ID1", "ID2"]), ((5, 9), 60, ["ID1"])):
-        rows = overdue.unmet_on_date(run, dt.date(2024, *on)).collect()
+        rows = overdue.listed_in_spells(run, spells, dt.date(2024, *on)).collect()
         assert sorted((r.de_identified_identifier, r.number_of_days_overdue) for r in rows) == [(w, days) for w in who]
 
 
+def test_spells_agree_with_the_rule_day_by_day(spark):
+    """Made-up histories: the list of each day, from spells and from every pair of rows."""
+    pick, start = random.Random(5), dt.date(2024, 1, 1)
+    day = lambda most: start + dt.timedelta(days=pick.randrange(most))
+    visits = {(n % 40, day(200)) for n in range(120)}
+    bookings = [(n % 50, day(200), pick.choice([None, day(260), day(260)])) for n in range(200)]
+    spells = overdue.overdue_spells(
+        spark.createDataFrame(sorted(visits), "person_id long, visit_day date"),
+        spark.createDataFrame(bookings, "person_id long, booked_on date, due_on date"),
+        31,
+    ).collect()
+    for on in (start + dt.timedelta(days=n) for n in range(0, 280, 3)):
+        expected = {}
+        for person, booked, due in bookings:
+            last = max((v for p, v in visits if p == person and v <= on), default=None)
+            met = last and due and last > booked and last >= due - dt.timedelta(days=31)
+            if due and due <= on and not met:
+                expected[person] = min(due, expected.get(person, due))
+        listed = [(s.person_id, s.missed_date) for s in spells if s.overdue_from <= on and not (s.overdue_until and s.overdue_until <= on)]
+        assert sorted(listed) == sorted(expected.items())
+
+
 def made_up_run(spark, as_of, frames):
     """A run over rows made up for a test; tables not given are empty."""
     tables = {name: spark.createDataFrame(frames.get(name, []), schema) for name, schema in SOURCE_SCHEMAS.items()}

@@ -9,8 +9,11 @@ from __future__ import annotations
 import os
 
 import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 
+from carecadence.functions.expressions import site_key
 from carecadence.plans import sql as reference
+from carecadence.sources.store import ReportStore
 from carecadence.streaming import jobs as streaming
 from tests.conftest import bag, duck, scratch_dir
 
@@ -91,3 +94,31 @@ def test_late_arrivals_restart(spark, sf_small):
     out = scratch_dir()
     _check(spark, sf_small, "late_arrival_watch",
            lambda loc: streaming.late_arrivals(spark, loc, f"{out}/s", f"{out}/c"))
+
+
+def test_alerts_from_later_files(spark, sf_small):
+    """Files of one facility that arrive later change only its group, and end in the same alerts."""
+    source, root = scratch_dir(), scratch_dir()
+    for name in ("sites", "locations", "prime_partners", "de_identified_identifiers"):
+        spark.read.parquet(f"{sf_small}/{name}.parquet").write.parquet(f"{source}/{name}.parquet")
+    encounters, appointments = (spark.read.parquet(f"{sf_small}/{name}.parquet") for name in ("encounters", "appointments"))
+    site = encounters.groupBy(site_key("person_id")).count().orderBy(F.desc("count")).first()[0]
+    theirs = F.coalesce(site_key("person_id") == site, F.lit(False))
+    # Their appointments are there from the start, and wait for the encounters.
+    encounters.filter(~theirs).write.parquet(f"{source}/encounters.parquet")
+    appointments.write.parquet(f"{source}/appointments.parquet")
+
+    def alerts():
+        return bag(streaming.overdue_alerts(spark, source, "2024-03-20", root).collect())
+
+    def places():
+        return {name: e.path for name, e in ReportStore(spark, root).current().items() if "/" in name}
+
+    first, before = alerts(), places()
+    encounters.filter(theirs).write.mode("append").parquet(f"{source}/encounters.parquet")
+    second, after = alerts(), places()
+    group = site % streaming.FACILITY_GROUPS
+    changed = {name for name in after if after[name] != before.get(name)}
+    assert changed == {f"patient_events/{group}", f"overdue_spells/{group}"}
+    assert len(first) < len(second)
+    assert second == bag(streaming.overdue_alerts(spark, sf_small, "2024-03-20", scratch_dir()).collect())
