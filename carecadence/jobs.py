@@ -371,10 +371,10 @@ def retention_trend_backfill(
     start: DateLike = "2024-03-14",
     end: DateLike = "2024-03-20",
 ) -> DataFrame:
-    from carecadence.plans import insights
+    from carecadence.plans import trends
 
     run = _run(spark, source_dir, start)
-    return insights.retention_trend_backfill(run, Period.of(start).as_of, Period.of(end).as_of)
+    return trends.retention_trend_backfill(run, Period.of(start).as_of, Period.of(end).as_of)
 
 
 def history_restatement(

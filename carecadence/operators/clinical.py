@@ -8,6 +8,7 @@ build plans and run nothing, except the small row counts of those size checks.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -183,6 +184,24 @@ def synced_sites(src: Sources, period: Period, codes: Codes = CODES) -> DataFram
     )
 
 
+def synced_facilities(src: Sources, days: Iterable[dt.date], codes: Codes = CODES) -> DataFrame:
+    """The synced facilities of several run dates in one pass: run_date, facility_name."""
+    days = sorted(days)
+    logs = src.sync_logs.filter(
+        day_between("created_at", Period.of(days[0]).yesterday, Period.of(days[-1]).yesterday)
+        & status_succeeded("status", codes.sync_marker)
+    )
+    logs = logs.select(sync_name_key("site_name").alias("name_key"), F.date_add(calendar_day("created_at"), 1).alias("run_date"))
+    registered = src.sync_sites.select("site_id", sync_name_key("name").alias("name_key"))
+    return (
+        logs.filter(F.col("run_date").isin(days))
+        .join(registered, "name_key")
+        .join(src.sites.select("site_id", facility_key("site_name").alias("facility_name")), "site_id")
+        .select("run_date", "facility_name")
+        .distinct()
+    )
+
+
 def keep_synced(df: DataFrame, synced: DataFrame, column: str = "facility_name") -> DataFrame:
     """Rows whose facility name is in the synced list (a semi join; NULL names ignored).
 

@@ -22,10 +22,9 @@ from carecadence.functions.expressions import (
 )
 from carecadence.operators.clinical import GEO, attach_site, bookings
 from carecadence.operators.components import connected_components
-from carecadence.operators.relational import asof_min, bounded_broadcast, date_spine, live, null_safe_join, union_all
+from carecadence.operators.relational import asof_min, bounded_broadcast, live, null_safe_join, union_all
 from carecadence.plans import cohorts, overdue, summaries
 from carecadence.plans.context import Run
-from carecadence.session import materialize
 from carecadence.sources.reader import Sources
 from carecadence.sources.store import ReportStore
 
@@ -377,41 +376,6 @@ def missed_rate_by_demographics(run: Run) -> DataFrame:
     )
 
 
-def retention_trend_backfill(run: Run, start: dt.date, end: dt.date) -> DataFrame:
-    """Headline figures as of each run date in [start, end].
-
-    The patient-sized inputs (bookings, attendance days) are computed once and
-    written to the shared folder; each run date then reads only those, and all dates run as one job.
-    """
-    shared = {
-        "booking_rows": materialize(run.spark, run.booking_rows(), "trend-bookings"),
-        "attendance_days": materialize(run.spark, run.attendance_days(None, None), "trend-attendance"),
-    }
-    names = ["synced_facilities", "patients_due", "patients_missed", "visits", "overdue_identifiers"]
-    parts = []
-    day = start
-    while day <= end:
-        r = run.at(day).use(**shared)
-        figures = [
-            r.synced().select(F.lit(1).alias("__one")),
-            cohorts.appointments_due(r).select("person_id").distinct(),
-            cohorts.missed_patients(r).select("person_id"),
-            cohorts.visits(r).select("person_id"),
-            overdue.overdue_snapshot(r).select("de_identified_identifier"),
-        ]
-        for name, f in zip(names, figures):
-            parts.append(f.select(F.lit(day).alias("run_date"), F.lit(name).alias("__metric")))
-        day += dt.timedelta(days=1)
-    dates = date_spine(run.spark, start, end, "run_date")
-    counts = union_all(parts).groupBy("run_date").agg(
-        *[F.count_if(F.col("__metric") == n).alias(n) for n in names]
-    )
-    # Dates on which every figure is zero (a quarter's first day) still get a row.
-    return dates.join(counts, "run_date", "left").select(
-        "run_date", *[F.coalesce(F.col(n), F.lit(0)).cast("bigint").alias(n) for n in names]
-    )
-
-
 def history_restatement(run: Run, cutoff: dt.datetime, days: int | None = None) -> DataFrame:
     """Per report date, how the overdue history changes when encounters entered after
     ``cutoff`` are included, compared as multisets of whole rows."""

@@ -10,8 +10,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from carecadence.config import Period
-from carecadence.functions.expressions import calendar_day, facility_key, status_succeeded, sync_name_key
-from carecadence.operators.clinical import GEO, attach_site
+from carecadence.functions.expressions import calendar_day
+from carecadence.operators.clinical import GEO, attach_site, synced_facilities
 from carecadence.operators.relational import bounded_broadcast, day_between, live
 from carecadence.plans.context import Run
 
@@ -85,24 +85,6 @@ def missed_as_known(run: Run, days: Iterable[dt.date]) -> DataFrame:
     )
 
 
-def synced_facilities(run: Run, days: Iterable[dt.date]) -> DataFrame:
-    """Facilities whose pull succeeded on the day before each run date: run_date, facility_name."""
-    days = sorted(days)
-    logs = run.src.sync_logs.filter(
-        day_between("created_at", Period.of(days[0]).yesterday, Period.of(days[-1]).yesterday)
-        & status_succeeded("status", run.codes.sync_marker)
-    )
-    logs = logs.select(sync_name_key("site_name").alias("name_key"), F.date_add(calendar_day("created_at"), 1).alias("run_date"))
-    registered = run.src.sync_sites.select("site_id", sync_name_key("name").alias("name_key"))
-    return (
-        logs.filter(F.col("run_date").isin(days))
-        .join(registered, "name_key")
-        .join(run.src.sites.select("site_id", facility_key("site_name").alias("facility_name")), "site_id")
-        .select("run_date", "facility_name")
-        .distinct()
-    )
-
-
 def chances_by_days_overdue(listed: DataFrame, days: Iterable[dt.date]) -> DataFrame:
     """For each run date and group of days overdue, the chance that a visit is entered later.
 
@@ -148,7 +130,7 @@ def unentered_visit_chance(run: Run, days: Iterable[dt.date]) -> DataFrame:
     listed = missed_as_known(run, past.union(days)).withColumn("overdue_group", group)
     listed = attach_site(run._checkpoint(listed, "missed-as-known"), run.site_dim())
     chances = bounded_broadcast(chances_by_days_overdue(listed, days))
-    synced = bounded_broadcast(synced_facilities(run, days))
+    synced = bounded_broadcast(synced_facilities(run.src, days, run.codes))
     return (
         listed.join(synced, ["run_date", "facility_name"], "left_semi")
         .join(chances, ["run_date", "overdue_group"], "left")
