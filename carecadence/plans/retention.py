@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from carecadence.functions.expressions import calendar_day, quarter_start
 from carecadence.operators.clinical import GEO, attach_site
-from carecadence.operators.relational import day_between, live, null_safe_join, union_all
+from carecadence.operators.relational import live, null_safe_join, union_all
 from carecadence.plans.context import Run
 
 IN_CARE = "in care"
