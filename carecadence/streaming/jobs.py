@@ -21,7 +21,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carecadence.config import CODES, Codes, Period
@@ -30,6 +30,7 @@ from carecadence.operators.clinical import GEO, attach_site, site_dimension
 from carecadence.operators.relational import bounded_broadcast, null_safe_join
 from carecadence.plans.context import Run
 from carecadence.plans.overdue import listed_in_spells, overdue_spells
+from carecadence.session import materialize
 from carecadence.sources.reader import Sources, check_schema
 from carecadence.sources.schemas import SOURCE_SCHEMAS
 from carecadence.sources.store import ReportStore
@@ -176,58 +177,83 @@ MILESTONES = (14, 28, 60)
 FACILITY_GROUPS = 16
 
 
-def patient_events(spark: SparkSession, location: str, codes: Codes = CODES) -> DataFrame:
-    """A stream of attendances (person_id, visit_day) and bookings (person_id, booked_on, due_on).
+#: What is kept of the rows that arrived: encounters have a person_id and a day, appointments a due_on.
+ARRIVED = "encounter_id BIGINT, person_id BIGINT, day DATE, attended BOOLEAN, due_on DATE, batch BIGINT, kind STRING"
 
-    A booking appears once both its encounter and its appointment have arrived, in either order.
+
+def booked_rows(spark: SparkSession, location: str, codes: Codes = CODES) -> DataFrame:
+    """A stream of the programme's live encounters and of next-visit appointments, by ``kind``.
+
+    It keeps no state of its own, so its memory doesn't grow with the rows that ever arrived.
     """
     encounters = stream_table(spark, location, "encounters").filter(
         (F.col("voided") == 0) & (F.col("program_id") == codes.program)
     )
-    nothing = F.lit(None).cast("date")
-    day = calendar_day("visit_date")
-    visits = encounters.filter(F.col("encounter_type_id") == codes.visit).select("person_id", day.alias("visit_day"))
-    visits = visits.dropDuplicates(["person_id", "visit_day"])
+    encounters = encounters.select(
+        "encounter_id",
+        "person_id",
+        calendar_day("visit_date").alias("day"),
+        (F.col("encounter_type_id") == codes.visit).alias("attended"),
+        F.lit("encounter").alias("kind"),
+    )
     due = stream_table(spark, location, "appointments").filter(
         (F.col("voided") == 0) & (F.col("concept_id") == codes.next_visit) & F.col("appointment_date").isNotNull()
     )
-    due = due.select("encounter_id", calendar_day("appointment_date").alias("due_on")).dropDuplicates(["encounter_id", "due_on"])
-    booked = encounters.select("encounter_id", "person_id", day.alias("booked_on")).dropDuplicates(["encounter_id"])
-    bookings = booked.join(due, "encounter_id").select("person_id", nothing.alias("visit_day"), "booked_on", "due_on")
-    return bookings.unionByName(visits.withColumns({"booked_on": nothing, "due_on": nothing}))
+    due = due.select("encounter_id", calendar_day("appointment_date").alias("due_on"), F.lit("appointment").alias("kind"))
+    return encounters.unionByName(due, allowMissingColumns=True)
+
 
+def patient_events(arrived: DataFrame, batch: int) -> DataFrame:
+    """What one batch adds: attendances (person_id, visit_day) and bookings (person_id, booked_on, due_on).
 
-def keep_overdue_spells(events: DataFrame, store: ReportStore, checkpoint: str, codes: Codes = CODES) -> DataFrame:
-    """Keep table ``overdue_spells`` of a store current with a stream of patient events.
+    A booking appears once both its encounter and its appointment have arrived, in either order.
+    """
+    new, earlier = F.col("batch") == batch, F.col("batch") < batch
+    encounters, due = arrived.filter("kind = 'encounter'"), arrived.filter("kind = 'appointment'")
+
+    def booked(these: Column, those: Column) -> DataFrame:
+        seen = encounters.filter(these).dropDuplicates(["encounter_id"])
+        return seen.select("encounter_id", "person_id", F.col("day").alias("booked_on")).join(
+            due.filter(those).select("encounter_id", "due_on"), "encounter_id"
+        )
+
+    bookings = booked(new | earlier, new).unionByName(booked(new, earlier)).drop("encounter_id")
+    visits = encounters.filter(new & F.col("attended")).select("person_id", F.col("day").alias("visit_day"))
+    events = visits.unionByName(bookings, allowMissingColumns=True)
+    return events.select("person_id", "visit_day", "booked_on", "due_on").distinct()
+
+
+def keep_overdue_spells(rows: DataFrame, store: ReportStore, checkpoint: str, codes: Codes = CODES) -> DataFrame:
+    """Keep table ``overdue_spells`` of a store current with the stream of :func:`booked_rows`.
 
     Only patients with new events are worked out again, from table ``patient_events``.  Both
     tables are kept in parts by facility, and a batch reads and rewrites only those it has
-    patients of.  A batch that is replayed after a crash changes nothing.
+    patients of.  What arrived is kept as well, one folder per batch, for encounters and
+    appointments that come in different batches.  A batch that is replayed after a crash changes
+    nothing.
     """
+    spark = rows.sparkSession
     group = F.pmod(site_key(F.col("person_id")).cast("int"), F.lit(FACILITY_GROUPS)).cast("string")
-
-    def update(batch: DataFrame, epoch_id: int) -> None:
-        batch = batch.distinct().persist()
-        try:
-            store.update_parts("patient_events", batch, group, lambda old: null_safe_join(old, batch, batch.columns, "left_anti"))
-            patients = batch.select("person_id").distinct()
-            groups = [r[0] for r in patients.select(group).distinct().collect()]
-            if not groups:
-                return
-            known = store.read_parts("patient_events", groups).join(patients, "person_id", "left_semi")
-            visits, bookings = known.filter("visit_day IS NOT NULL"), known.filter("visit_day IS NULL")
-            spells = overdue_spells(visits, bookings, codes.early_grace_days).persist()
-            try:
-                store.update_parts("overdue_spells", spells, group, lambda old: old.join(patients, "person_id", "left_anti"), groups)
-            finally:
-                spells.unpersist()
-        finally:
-            batch.unpersist()
-
-    _run_available(events.writeStream.option("checkpointLocation", checkpoint).foreachBatch(update))
+    arrived = f"{store.root}/_arrived"
+
+    def update(arriving: DataFrame, epoch_id: int) -> None:
+        arriving.write.mode("overwrite").partitionBy("kind").parquet(f"{arrived}/batch={epoch_id}")
+        # Written once and read back, as each part of the two tables takes its rows from them.
+        batch = materialize(spark, patient_events(spark.read.schema(ARRIVED).parquet(arrived), epoch_id), "patient-events")
+        store.update_parts("patient_events", batch, group, lambda old: null_safe_join(old, batch, batch.columns, "left_anti"))
+        patients = batch.select("person_id").distinct()
+        groups = [r[0] for r in patients.select(group).distinct().collect()]
+        if not groups:
+            return
+        known = store.read_parts("patient_events", groups).join(patients, "person_id", "left_semi")
+        visits, bookings = known.filter("visit_day IS NOT NULL"), known.filter("visit_day IS NULL")
+        spells = materialize(spark, overdue_spells(visits, bookings, codes.early_grace_days), "overdue-spells")
+        store.update_parts("overdue_spells", spells, group, lambda old: old.join(patients, "person_id", "left_anti"), groups)
+
+    _run_available(rows.writeStream.option("checkpointLocation", checkpoint).foreachBatch(update))
     spells = store.read_parts("overdue_spells")
     empty = "person_id BIGINT, missed_date DATE, overdue_from DATE, overdue_until DATE"
-    return events.sparkSession.createDataFrame([], empty) if spells is None else spells
+    return spark.createDataFrame([], empty) if spells is None else spells
 
 
 def overdue_alerts(
@@ -243,10 +269,11 @@ def overdue_alerts(
     before ``as_of``), whatever quarter it was due in, and one alert is raised per identifier,
     missed day and milestone reached.  Alerts already raised are kept in table ``overdue_alerts``
     of the store at ``root`` and never raised again, so a rerun adds only new crossings.  A run
-    reads the rows that arrived since the last one, not the encounters and appointments before.
+    reads the source rows that arrived since the last one; of those before, it looks only at the
+    few columns kept to match encounters with appointments.
     """
     store = ReportStore(spark, root)
-    spells = keep_overdue_spells(patient_events(spark, location, codes), store, f"{store.root}/_checkpoints/events", codes)
+    spells = keep_overdue_spells(booked_rows(spark, location, codes), store, f"{store.root}/_checkpoints/arrivals", codes)
     period = Period.of(as_of)
     long_overdue = spells.filter(F.col("missed_date") <= F.lit(period.yesterday - dt.timedelta(days=min(MILESTONES))))
     listed = listed_in_spells(Run(Sources(spark, location), period, codes), long_overdue, period.yesterday)

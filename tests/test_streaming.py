@@ -6,6 +6,7 @@ second round must equal the batch reference over the whole table.
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 import pyarrow.parquet as pq
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 
 from carecadence.functions.expressions import site_key
 from carecadence.plans import sql as reference
+from carecadence.sources.schemas import SOURCE_SCHEMAS
 from carecadence.sources.store import ReportStore
 from carecadence.streaming import jobs as streaming
 from tests.conftest import bag, duck, scratch_dir
@@ -122,3 +124,34 @@ def test_alerts_from_later_files(spark, sf_small):
     assert changed == {f"patient_events/{group}", f"overdue_spells/{group}"}
     assert len(first) < len(second)
     assert second == bag(streaming.overdue_alerts(spark, sf_small, "2024-03-20", scratch_dir()).collect())
+
+
+def test_alerts_match_rows_of_different_batches_without_state(spark):
+    """Made-up rows: patient 1's appointment comes after its encounter, patient 2's before."""
+    source, root = scratch_dir(), scratch_dir()
+    day = dt.datetime(2024, 1, 5)
+
+    def deliver(**rows):
+        for name, values in rows.items():
+            spark.createDataFrame(values, SOURCE_SCHEMAS[name]).write.mode("append").parquet(f"{source}/{name}.parquet")
+
+    def alerts():
+        rows = streaming.overdue_alerts(spark, source, "2024-03-01", root).collect()
+        return sorted((r.de_identified_identifier, r.milestone, r.days_overdue_when_raised) for r in rows)
+
+    encounters = [(n, n * 100000 + 1, 1, 7, day, day, 0) for n in (1, 2)]
+    appointments = [(n, n, dt.datetime(2024, 2, 1), 5373, 0) for n in (1, 2)]
+    deliver(
+        sites=[(1, "Alpha", 1, "P1")],
+        locations=[(1, "North")],
+        prime_partners=[("P1", "Partner One")],
+        de_identified_identifiers=[(n * 100000 + 1, f"ID{n}", 0) for n in (1, 2)],
+        encounters=encounters[:1],
+        appointments=appointments[1:],
+    )
+    assert alerts() == []
+    deliver(encounters=encounters, appointments=appointments)
+    assert alerts() == [("ID1", 14, 28), ("ID1", 28, 28), ("ID2", 14, 28), ("ID2", 28, 28)]
+    assert alerts() == [("ID1", 14, 28), ("ID1", 28, 28), ("ID2", 14, 28), ("ID2", 28, 28)]
+    kept = [folder for folder, _, _ in os.walk(f"{root}/_checkpoints") if os.path.basename(folder) == "state"]
+    assert kept == []
