@@ -122,3 +122,18 @@ def test_alerts_are_raised_past_the_quarter_and_not_repeated(spark, sf_small):
     assert len(got) == len(set(got))
     assert {tuple(r)[:6] for r in first} < set(got)
     assert all(r.days_overdue_when_raised >= r.milestone for r in second)
+
+
+def test_models_read_histories_once(spark):
+    """Made-up bookings: what comes back reads written features, not the joined histories again."""
+    day = lambda m, d: dt.datetime(2024, m, d)
+    ids = range(1, 21)
+    encounters = [(n, n * 100000 + 1, 1, 7, day(2, 1), day(2, 1), 0) for n in ids]
+    encounters += [(100 + n, n * 100000 + 1, 1, 81, day(3, n), day(3, n), 0) for n in ids if n % 2]
+    encounters += [(200 + n, n * 100000 + 1, 1, 7, day(5, 1), day(5, 1), 0) for n in ids]
+    appointments = [(n, n, day(3, 1), 5373, 0) for n in ids] + [(200 + n, 200 + n, day(6, 15), 5373, 0) for n in ids]
+    run = made_up_run(spark, dt.date(2024, 9, 1), {"encounters": encounters, "appointments": appointments})
+    for report, rows in ((models.patient_visit_segments, 20),):
+        result = report(run)
+        assert "Join" not in result._jdf.queryExecution().optimizedPlan().toString()
+        assert result.count() == rows
