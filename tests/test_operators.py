@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from carecadence.functions import expressions as X
 from carecadence.operators import relational as R
-from carecadence.sources.reader import scan_table
+from carecadence.sources.reader import column_profile, scan_table
 from carecadence.sources.store import ReportStore, copy_tables, replace_table
 
 D = dt.date
@@ -134,3 +134,12 @@ def test_encounter_copies_do_not_multiply_bookings(spark):
     assert bag(bookings(src)) == Counter(
         [(7, 10, D(2024, 1, 10), D(2024, 2, 10)), (7, 10, D(2024, 1, 10), D(2024, 3, 1))]
     )
+
+
+def test_profile_counts_each_column_on_its_own(spark):
+    rows = spark.createDataFrame([(1, "a"), (1, "A "), (2, None), (None, "a")], "n long, word string")
+    profile = column_profile(rows, "t")
+    assert sorted(tuple(r) for r in profile.collect()) == [("t", "n", 4, 3, 2, None), ("t", "word", 4, 3, 2, 4)]
+    # Counting the different values of several columns together would multiply the rows.
+    assert "Expand" not in profile._jdf.queryExecution().optimizedPlan().toString()
+    assert sorted(tuple(r) for r in column_profile(rows.limit(0), "t").collect()) == [("t", "n", 0, 0, 0, None), ("t", "word", 0, 0, 0, 0)]
