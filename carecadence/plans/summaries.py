@@ -117,15 +117,12 @@ def _reason_counts(run: Run) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("n"))
         )
         missed = missed_patients(run).select(*GEO, "person_id", "recent_appointment")
-        after = (
-            missed.join(enc_events, "person_id", "inner")
-            .filter(F.col("date_of_incident") > F.col("recent_appointment"))
+        # Deaths count before the missed day, the others after it.  One join finds both.
+        died = F.col("classification") == DIED
+        return missed.join(enc_events.unionByName(deaths), "person_id", "inner").filter(
+            (died & (F.col("date_of_incident") < F.col("recent_appointment")))
+            | (~died & (F.col("date_of_incident") > F.col("recent_appointment")))
         )
-        before = (
-            missed.join(deaths, "person_id", "inner")
-            .filter(F.col("date_of_incident") < F.col("recent_appointment"))
-        )
-        return after.unionByName(before)
 
     return run._memo("reason_counts", build)
 

@@ -10,8 +10,9 @@ import datetime as dt
 import pytest
 
 from carecadence.config import Period
-from carecadence.plans import retention, summaries, tracing
+from carecadence.plans import cohorts, retention, summaries, tracing
 from carecadence.plans.context import Run
+from carecadence.sources import reader
 from carecadence.sources.reader import Sources
 from carecadence.sources.schemas import SOURCE_SCHEMAS
 
@@ -43,6 +44,27 @@ def make_run(spark, as_of, visits, deaths=(), identifiers=(), partner="P"):
     return Run(src, Period.of(as_of))
 
 
+@pytest.fixture
+def large_tables(spark, monkeypatch):
+    """Every table counts as large, and joins shuffle.  Gives the number of shuffle partitions."""
+    monkeypatch.setattr(reader, "LARGE_TABLE_ROWS", 1)
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    yield int(spark.conf.get("spark.sql.shuffle.partitions"))
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+def test_missed_patients_of_large_tables_are_spread(spark, large_tables):
+    visits = [(n, D(2023, 11, 10), 81, D(2024, 2, 10)) for n in range(1, 40)]
+    visits += [(1, D(2024, 2, 12), 78, None), (4, D(2024, 2, 10), 81, None)]
+    run = make_run(spark, D(2024, 2, 20), visits, deaths=[(2, D(2024, 2, 1)), (3, D(2024, 2, 11))])
+    assert run.booking_rows().rdd.getNumPartitions() == large_tables
+    assert cohorts.missed_patients(run).rdd.getNumPartitions() == large_tables
+    assert cohorts.missed_patients(run).count() == 38
+    events = summaries.missed_reason_events(run).select("person_id", "classification").collect()
+    assert sorted(map(tuple, events)) == [(patient(1), "incomplete visit"), (patient(2), "patient died")]
+
+
 def test_treatment_balance(spark):
     visits = [
         (1, D(2024, 1, 31), 81, D(2024, 6, 30)),  # in care at every quarter end
