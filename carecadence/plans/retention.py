@@ -63,6 +63,7 @@ def care_episodes(run: Run) -> DataFrame:
             ]
         )
         days = events.groupBy("person_id", "day").agg(*(F.max(c).alias(c) for c in kinds))
+        days = run.src.spread(days, "encounters", "person_id")
         latest_first = Window.partitionBy("person_id").orderBy(F.desc("day"))
         onwards = latest_first.rowsBetween(Window.unboundedPreceding, 0)
         later = latest_first.rowsBetween(Window.unboundedPreceding, -1)

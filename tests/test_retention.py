@@ -65,6 +65,13 @@ def test_missed_patients_of_large_tables_are_spread(spark, large_tables):
     assert sorted(map(tuple, events)) == [(patient(1), "incomplete visit"), (patient(2), "patient died")]
 
 
+def test_histories_of_large_tables_are_spread(spark, large_tables):
+    visits = [(n, D(2024, 1, 10), 81, D(2024, 2, 10)) for n in range(1, 40)]
+    episodes = retention.care_episodes(make_run(spark, D(2024, 7, 1), visits))
+    assert episodes.rdd.getNumPartitions() == large_tables
+    assert episodes.count() == 39
+
+
 def test_treatment_balance(spark):
     visits = [
         (1, D(2024, 1, 31), 81, D(2024, 6, 30)),  # in care at every quarter end
