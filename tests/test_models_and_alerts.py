@@ -37,6 +37,14 @@ def test_risk_scores_rank_lost_bookings(spark, sf_mid):
     assert auc >= 0.55
 
 
+def test_risk_is_fitted_on_written_rows(spark, sf_small, monkeypatch):
+    fitted, fit = [], models.Pipeline.fit
+    monkeypatch.setattr(models.Pipeline, "fit", lambda self, rows: fitted.append(rows) or fit(self, rows))
+    jobs.missed_appointment_risk(spark, sf_small)
+    files = fitted[0].inputFiles()
+    assert files and all("risk-training" in f for f in files)
+
+
 def test_sync_forecast_one_row_per_registered_site(spark, sf_small):
     out = jobs.sync_failure_forecast(spark, sf_small).collect()
     sites = {r.site_id for r in jobs.sync_reliability(spark, sf_small).select("site_id").distinct().collect()}
