@@ -72,6 +72,15 @@ def test_histories_of_large_tables_are_spread(spark, large_tables):
     assert episodes.count() == 39
 
 
+def test_retention_of_large_tables_is_spread(spark, large_tables, capsys):
+    visits = [(n, D(2024, 1, 10), 81, D(2024, 2, 10)) for n in range(1, 40)]
+    cohorts_of = retention.retention_cohorts(make_run(spark, D(2024, 7, 1), visits))
+    cohorts_of.explain()
+    histories = [line for line in capsys.readouterr().out.splitlines() if "hashpartitioning(person_id" in line and "REPARTITION_BY_NUM" in line]
+    assert histories
+    assert [r.started for r in cohorts_of.collect()] == [39]
+
+
 def test_treatment_balance(spark):
     visits = [
         (1, D(2024, 1, 31), 81, D(2024, 6, 30)),  # in care at every quarter end
