@@ -44,8 +44,8 @@ def care_episodes(run: Run) -> DataFrame:
 
     ``first_day`` and ``last_day`` bound the episode.  ``lost_on``, ``transferred_on`` and
     ``died_on`` are the days from which each status holds, NULL if it never does.  All events
-    of a patient are first reduced to one row per day, so a patient with very many rows sends
-    at most one per day, and each window looks only backwards from the latest day.
+    of a patient are first reduced to one row per day, so a patient with very many rows brings
+    at most one per day to the windows, and each window looks only backwards from the latest day.
     """
 
     def build() -> DataFrame:
@@ -62,8 +62,9 @@ def care_episodes(run: Run) -> DataFrame:
                 for name, df in parts.items()
             ]
         )
+        events = run.src.spread_history(events, "encounters", "person_id", "day")
         days = events.groupBy("person_id", "day").agg(*(F.max(c).alias(c) for c in kinds))
-        days = run.src.spread(days, "encounters", "person_id")
+        days = run.src.spread_history(days, "encounters", "person_id")
         latest_first = Window.partitionBy("person_id").orderBy(F.desc("day"))
         onwards = latest_first.rowsBetween(Window.unboundedPreceding, 0)
         later = latest_first.rowsBetween(Window.unboundedPreceding, -1)

@@ -65,6 +65,23 @@ def test_missed_patients_of_large_tables_are_spread(spark, large_tables):
     assert sorted(map(tuple, events)) == [(patient(1), "incomplete visit"), (patient(2), "patient died")]
 
 
+def test_attendance_history_of_large_tables_is_spread(spark, large_tables):
+    visits = [(n, D(2024, 1, day), 81, None) for n in range(1, 40) for day in (10, 10, 11)]
+    run = make_run(spark, D(2024, 7, 1), visits)
+    seen = run.attendance_days(None, run.period.yesterday)
+    assert seen.rdd.getNumPartitions() == large_tables
+    assert seen.count() == 2 * 39
+
+
+def test_partitions_of_histories_grow_with_the_table(spark, large_tables, monkeypatch):
+    monkeypatch.setattr(reader, "HISTORY_PARTITION_ROWS", 5)
+    visits = [(n, D(2024, 1, 10), 81, D(2024, 2, 10)) for n in range(1, 5 * large_tables + 6)]
+    run = make_run(spark, D(2024, 7, 1), visits)
+    for rows in (run.attendance_days(None, run.period.yesterday), run.booking_rows(), retention.care_episodes(run)):
+        assert rows.rdd.getNumPartitions() == large_tables + 1
+        assert rows.count() == len(visits)
+
+
 def test_histories_of_large_tables_are_spread(spark, large_tables):
     visits = [(n, D(2024, 1, 10), 81, D(2024, 2, 10)) for n in range(1, 40)]
     episodes = retention.care_episodes(make_run(spark, D(2024, 7, 1), visits))
