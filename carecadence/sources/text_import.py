database_import: split each exported line once and look the store up once

Symptom: Importing text exports spent most of its time on taking lines apart, and read the store's manifest again for every table.
Evidence: The plan split each line twice, for the column check and for the values, and took every field apart at backslashes, numbers and dates too. Importing 8.8 million rows took 99 CPU seconds in 50 stages.
Fix: The column check uses the fields that are already split, only fields with a backslash are unescaped, and the profile reads the tables just published without a new lookup.
Effect: at 1 GB of input CPU 1532 -> 1451 s, shuffle 1.49 -> 1.49 GB, spill 0.00 -> 0.00 GB, read 7.29 -> 7.29 GB, longest task 23 -> 40 s, peak JVM execution memory of a task 336 -> 336 MB; at 6 GB of input CPU 9118 -> 6062 s, shuffle 8.76 -> 8.76 GB, spill 6.61 -> 6.79 GB, read 44.07 -> 44.07 GB, longest task 48 -> 37 s, peak JVM execution memory of a task 1107 -> 1107 MB; with hot keys, at 1 GB of input CPU 1649 -> 1236 s, shuffle 1.47 -> 1.47 GB, spill 0.00 -> 0.00 GB, read 7.21 -> 7.21 GB, longest task 34 -> 20 s, peak JVM execution memory of a task 336 -> 336 MB.

@@ -40,14 +40,15 @@ def read_export(spark: SparkSession, path: str, schema: T.StructType) -> DataFra
 
     A field that is no value of its column's type stops the import.
     """
-    fields = F.split("value", "\t", -1)
-    lines = spark.read.text(path, lineSep="\n").select(fields.alias("fields"))
-    count = F.size("fields") == len(schema)
-    lines = lines.filter(F.assert_true(count, F.lit(f"{path}: a row doesn't have {len(schema)} columns")).isNull())
+    lines = spark.read.text(path, lineSep="\n").select(F.split("value", "\t", -1).alias("fields"))
+    # The check stands in the column itself: as a filter it would split every line once more.
+    wrong = F.raise_error(F.lit(f"{path}: a row doesn't have {len(schema)} columns"))
+    lines = lines.select(F.when(F.size("fields") == len(schema), F.col("fields")).otherwise(wrong).alias("fields"))
     columns = []
     for i, f in enumerate(schema.fields):
         field = F.col("fields")[i]
-        columns.append(F.when(field != NULL, unescape(field)).cast(f.dataType).alias(f.name))
+        text = F.when(F.contains(field, F.lit("\\")), unescape(field)).otherwise(field)
+        columns.append(F.when(field != NULL, text).cast(f.dataType).alias(f.name))
     return lines.select(columns)
 
 
@@ -59,7 +60,8 @@ def import_tables(spark: SparkSession, exports: str, store: ReportStore, names:
     """
     names = list(SOURCE_SCHEMAS) if names is None else names
     store.hold()
+    imported = {}
     for name in names:
-        store.publish(name, read_export(spark, f"{exports.rstrip('/')}/{name}.tsv", SOURCE_SCHEMAS[name]))
+        imported[name] = store.publish(name, read_export(spark, f"{exports.rstrip('/')}/{name}.tsv", SOURCE_SCHEMAS[name]))
         store.clear_superseded(name)
-    return union_all([column_profile(store.read(name), name) for name in names])
+    return union_all([column_profile(store.read_entry(imported[name]), name) for name in names])
