@@ -17,6 +17,7 @@ from carecadence.functions.expressions import calendar_day, quarter_start
 from carecadence.operators.clinical import GEO, attach_site
 from carecadence.operators.relational import live, null_safe_join, union_all
 from carecadence.plans.context import Run
+from carecadence.session import materialize
 
 IN_CARE = "in care"
 LOST = "lost"
@@ -102,34 +103,42 @@ def treatment_cohort_flow(run: Run) -> DataFrame:
     """Per facility and finished quarter, the patients in care at both ends and who came or went.
 
     Each patient's status is read at quarter ends only.  One of them closes a quarter and opens
-    the next, so a patient is one row per quarter, and no history is joined with itself.
+    the next, so a patient is one row per quarter, and no history is joined with itself.  In the
+    unfinished quarter the status of the latest day stands for that of its end, so every facility
+    and every quarter since the first attendance is among the counts.  These are few and are
+    written once; all else is worked out from them.
     """
-    episodes = care_episodes(run)
     quarter = lambda day: quarter_start(F.lit(day) if isinstance(day, dt.date) else day)
     quarter_ends = F.transform(
         F.sequence(quarter("first_day"), F.col("last_day"), F.expr("INTERVAL 3 MONTH")),
-        lambda start: F.date_sub(F.add_months(start, 3), 1),
+        lambda start: F.least(F.date_sub(F.add_months(start, 3), 1), F.lit(run.period.yesterday)),
     )
-    at_end = episodes.select("*", F.explode(_within_episode(quarter_ends)).alias("day")).select("person_id", *GEO, "day", status_on("day").alias("status"))
-    ends = at_end.select("person_id", *GEO, quarter("day").alias("quarter_start"), F.lit(None).cast("string").alias("before"), F.col("status").alias("after"))
-    starts = at_end.select("person_id", *GEO, F.date_add("day", 1).alias("quarter_start"), F.col("status").alias("before"), F.lit(None).cast("string").alias("after"))
-    patients = ends.unionByName(starts).groupBy("person_id", *GEO, "quarter_start").agg(F.max("before").alias("before"), F.max("after").alias("after"))
-
-    was, is_now = F.col("before") == IN_CARE, F.col("after") == IN_CARE
+    at_end = care_episodes(run).select("*", F.explode(_within_episode(quarter_ends)).alias("day"))
+    # As numbers, the statuses of very many patients and quarters are compared without sorting.
+    numbers = {status: i for i, status in enumerate((IN_CARE, LOST, TRANSFERRED_OUT, DIED), 1)}
+    status = F.array_position(F.array(*map(F.lit, numbers)), status_on("day"))
+    at_end = at_end.select("person_id", *GEO, "day", status.alias("status"))
+    closes = F.struct(quarter("day").alias("quarter_start"), F.lit(None).cast("bigint").alias("before"), F.col("status").alias("after"))
+    opens = F.struct(F.date_add("day", 1).alias("quarter_start"), F.col("status").alias("before"), F.lit(None).cast("bigint").alias("after"))
+    patients = at_end.select("person_id", *GEO, F.inline(F.array(closes, opens)))
+    patients = patients.groupBy("person_id", *GEO, "quarter_start").agg(F.max("before").alias("before"), F.max("after").alias("after"))
+
+    was, is_now = F.col("before") == numbers[IN_CARE], F.col("after") == numbers[IN_CARE]
     names = {
         "opening": was,
         "started": is_now & F.col("before").isNull(),
-        "returned": is_now & (F.col("before") != IN_CARE),
-        "lost": was & (F.col("after") == LOST),
-        "transferred_out": was & (F.col("after") == TRANSFERRED_OUT),
-        "died": was & (F.col("after") == DIED),
+        "returned": is_now & (F.col("before") != numbers[IN_CARE]),
+        "lost": was & (F.col("after") == numbers[LOST]),
+        "transferred_out": was & (F.col("after") == numbers[TRANSFERRED_OUT]),
+        "died": was & (F.col("after") == numbers[DIED]),
         "closing": is_now,
     }
     counts = patients.groupBy(*GEO, "quarter_start").agg(*(F.count_if(cond).alias(name) for name, cond in names.items()))
+    counts = materialize(run.spark, counts, "quarter-counts")
 
     # Every facility has a row for every quarter since the first attendance anywhere.
-    first = episodes.agg(F.min("first_day")).first()[0]
-    facilities = episodes.select(*GEO).distinct()
+    first = counts.agg(F.min("quarter_start")).first()[0]
+    facilities = counts.select(*GEO).distinct()
     finished = F.filter(
         F.sequence(quarter(first or run.period.as_of), quarter(run.period.as_of), F.expr("INTERVAL 3 MONTH")),
         lambda start: start < F.lit(run.period.quarter_start),

@@ -116,6 +116,28 @@ def test_treatment_balance(spark):
     assert rows == {D(2024, 1, 1): (0, 5, 0, 0, 0, 0, 5), D(2024, 4, 1): (5, 0, 1, 2, 1, 1, 2)}
 
 
+def test_treatment_balance_works_histories_out_once(spark):
+    run = make_run(spark, D(2024, 7, 5), [(1, D(2024, 2, 1), 81, D(2024, 8, 1)), (1, D(2024, 4, 5), 81, None)])
+    # Beta has no visit in a finished quarter, and its rows come twice. One visit has no patient.
+    late = [(50, 7 * 100_000 + 2, 1, 81, at(D(2024, 7, 4)), None, 0)] * 2 + [(51, None, 1, 81, at(D(2023, 1, 1)), None, 0)]
+    encounters = run.src.encounters.union(spark.createDataFrame(late, SOURCE_SCHEMAS["encounters"]))
+    sites = spark.createDataFrame([(1, "Alpha", 1, "P1")] + [(2, "Beta", 1, "P1")] * 2, SOURCE_SCHEMAS["sites"])
+    flow = retention.treatment_cohort_flow(Run(run.src.replace(encounters=encounters, sites=sites), run.period))
+    assert {(r.facility_name, r.quarter_start): tuple(r)[4:] for r in flow.collect()} == {
+        ("Alpha", D(2024, 1, 1)): (0, 1, 0, 0, 0, 0, 1),
+        ("Alpha", D(2024, 4, 1)): (1, 0, 0, 1, 0, 0, 0),
+        ("Beta", D(2024, 1, 1)): (0,) * 7,
+        ("Beta", D(2024, 4, 1)): (0,) * 7,
+    }
+    assert flow.count() == 4
+    # The result is worked out from the written counts, without the patients' histories.
+    assert "Window" not in flow._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_treatment_balance_without_visits(spark):
+    assert retention.treatment_cohort_flow(make_run(spark, D(2024, 7, 1), [])).collect() == []
+
+
 def test_retention_at_month_ends(spark):
     visits = [
         (1, D(2023, 11, 30), 81, D(2024, 2, 1)),  # three months on is 29 February: 28 days overdue
