op1: find windows of earlier documents with one sort per chunk

Symptom: Cutting repeated passages took far more Python time than reading and hashing the texts.
Evidence: Each chunk of documents compared all of its windows with the answer of every range of hashes, so the work grew with the square of the input; of 1.2 CPU seconds for an 8 MB chunk this took 0.5.
Fix: The windows of a chunk are sorted once, by hash only, and all answers are looked up among the sorted ones.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 632 -> 458 s, shuffle 1.65 -> 1.65 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.21 GB, longest task 36 -> 18 s, peak JVM execution memory of a task 135 -> 135 MB; at 6 GB of input CPU 9892 -> 2668 s, shuffle 16.67 -> 16.67 GB, spill 0.00 -> 0.00 GB, read 12.09 -> 12.09 GB, longest task 118 -> 24 s, peak JVM execution memory of a task 170 -> 170 MB; with hot keys, at 0.6 GB of input CPU 283 -> 310 s, shuffle 0.46 -> 0.46 GB, spill 0.00 -> 0.00 GB, read 0.37 -> 0.37 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 68 -> 68 MB.

@@ -52,15 +52,18 @@ def _windows(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndar
     return np.concatenate(hashes), np.concatenate(texts), found
 
 
-def _after_first(hashes: np.ndarray, rank: np.ndarray) -> np.ndarray:
-    """Which hashes also occur with a smaller rank."""
-    order = np.lexsort((rank, hashes))
+def _after_first(hashes: np.ndarray, rank: np.ndarray, earlier: np.ndarray | None = None) -> np.ndarray:
+    """Which hashes also occur with a smaller rank, or are among the ``earlier`` ones of them."""
+    order = np.argsort(hashes)
     ordered, ranks = hashes[order], rank[order]
     fresh = np.ones(len(order), dtype=bool)
     fresh[1:] = ordered[1:] != ordered[:-1]
-    least = ranks[np.flatnonzero(fresh)][np.cumsum(fresh) - 1]
+    ordered = ordered[fresh]
+    least = np.minimum.reduceat(ranks, np.flatnonzero(fresh)) if len(ranks) else ranks
+    if earlier is not None:
+        least[np.searchsorted(ordered, earlier)] = -1
     out = np.zeros(len(order), dtype=bool)
-    out[order] = ranks > least
+    out[order] = ranks > least[np.cumsum(fresh, dtype=np.int32) - 1]
     return out
 
 
@@ -151,13 +154,8 @@ def remove_repeated_passages(
         data, offsets = W.utf8(rows[text])
         hashes, texts, blocks = _windows(data, offsets)
         rank = pc.rank(rows[doc_id], sort_keys="ascending", null_placement="at_end", tiebreaker="min")
-        repeated = _after_first(hashes, rank.to_numpy().astype(np.int64)[texts])
-        for packed in answers["hashes"].to_pylist():
-            earlier = _unpack(packed)
-            low, high = earlier[0], earlier[-1]
-            near = np.flatnonzero((hashes >= low) & (hashes <= high))
-            at = np.minimum(np.searchsorted(earlier, hashes[near]), len(earlier) - 1)
-            repeated[near[earlier[at] == hashes[near]]] = True
+        earlier = np.concatenate([hashes[:0], *map(_unpack, answers["hashes"].to_pylist())])
+        repeated = _after_first(hashes, rank.to_numpy().astype(np.int32)[texts], earlier)
         kept, words, removed, spans, done = [], [], [], [], 0
         for block in blocks:
             n = len(block.windows(WINDOW_WORDS))

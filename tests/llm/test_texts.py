@@ -126,6 +126,17 @@ def test_repetition(docs, rows):
     assert verdict[11] and not verdict[9] and not verdict[4]
 
 
+@pytest.mark.parametrize("n", [0, 1, 500])
+def test_windows_said_before(n):
+    pick = np.random.default_rng(n)
+    hashes, ranks = pick.integers(0, 300, n).astype(np.uint64) << np.uint64(55), pick.integers(1, 5, n).astype(np.int32)
+    earlier = np.unique(hashes)[::7]
+    before = lambda known: [h in known or any(ranks[hashes == h] < r) for h, r in zip(hashes, ranks)]
+    assert substring_dedup._after_first(hashes, ranks).tolist() == before(set())
+    # Those that earlier chunks hold come in any order, range by range.
+    assert substring_dedup._after_first(hashes, ranks, earlier[::-1]).tolist() == before(set(earlier))
+
+
 def test_repeated_characters(docs, rows):
     expected = Counter()
     for doc_id, text in rows:
