op1: cut repeated passages out by intervals instead of byte by byte

Symptom: After the windows were found, taking the repeated words out of the texts was the next largest cost of the step.
Evidence: It marked the start and end of every removed word and added the marks up over all bytes of the text, twice.
Fix: The merged intervals of removed words, which are worked out anyway, say directly which bytes stay and how far each text moves.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 632 -> 458 s, shuffle 1.65 -> 1.65 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.21 GB, longest task 36 -> 18 s, peak JVM execution memory of a task 135 -> 135 MB; at 6 GB of input CPU 9892 -> 2668 s, shuffle 16.67 -> 16.67 GB, spill 0.00 -> 0.00 GB, read 12.09 -> 12.09 GB, longest task 118 -> 24 s, peak JVM execution memory of a task 170 -> 170 MB; with hot keys, at 0.6 GB of input CPU 283 -> 310 s, shuffle 0.46 -> 0.46 GB, spill 0.00 -> 0.00 GB, read 0.37 -> 0.37 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 68 -> 68 MB.

@@ -86,14 +86,12 @@ def _cut(block: W.Words, repeated: np.ndarray) -> tuple[np.ndarray, np.ndarray,
         ),
     )
     # A removed word goes with the white space up to the next word of its text.
-    following = np.append(block.starts[1:], len(block.data))
-    following = np.minimum(following, block.offsets[1:][block.text_of_word])
-    steps = np.zeros(len(block.data) + 1, dtype=np.int32)
-    np.add.at(steps, block.starts[gone], 1)
-    np.subtract.at(steps, following[gone], 1)
-    keep = np.cumsum(steps[:-1]) == 0
-    at = np.append(0, np.cumsum(keep))
-    return block.data[keep], at[block.offsets], [np.diff(block.first), W.sum_by(gone, block.first)], spans
+    start, stop = block.starts[firsts], np.append(block.starts, len(block.data))[ends]
+    stop = np.minimum(stop, block.offsets[text + 1])
+    lengths = np.diff(np.column_stack([start, stop]).ravel(), prepend=0, append=len(block.data))
+    keep = np.repeat(np.arange(len(lengths)) % 2 == 0, lengths)
+    before = np.append(0, np.cumsum(stop - start))[np.searchsorted(stop, block.offsets, side="right")]
+    return block.data[keep], block.offsets - before, [np.diff(block.first), W.sum_by(gone, block.first)], spans
 
 
 def remove_repeated_passages(
